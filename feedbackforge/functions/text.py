@@ -51,12 +51,19 @@ def space_tokens(col: Column) -> Column:
     return F.split(col, " ")
 
 
+def neighbour_pairs(tokens: Column) -> Column:
+    """Structs (a, b) of every token and the token after it, in order.
+
+    Built by zipping the array with itself shifted by one, so no lambda refers
+    back to the array (which would re-evaluate it per element once inlined).
+    """
+    zipped = F.arrays_zip(tokens.alias("a"), F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(0))).alias("b"))
+    return F.filter(zipped, lambda p: p["b"].isNotNull())
+
+
 def adjacent_pairs(tokens: Column) -> Column:
     """Every pair of neighbouring tokens joined by one space, in order."""
-    return F.filter(
-        F.transform(tokens, lambda x, i: F.concat(x, F.lit(" "), F.get(tokens, i + 1))),
-        lambda b: b.isNotNull(),
-    )
+    return F.transform(neighbour_pairs(tokens), lambda p: F.concat(p["a"], F.lit(" "), p["b"]))
 
 
 def unigrams_and_bigrams(tokens: Column) -> Column:

@@ -18,6 +18,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ship_package
 from ..sources.tables import bounded_rows, theme_hints
 
 OTHER = "Other"
@@ -82,6 +83,7 @@ def _automaton_themes(df: DataFrame, text_col: str, hints: DataFrame) -> DataFra
                 counts.append(best[0])
             yield pdf.assign(theme=names, hits=counts)
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(assign, out_schema)
 
 

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from ..functions.text import clean_text, clean_text_loose
 from ..operators import profile as P
 from ..operators import report as R
-from ..operators import sentiment as S
 from ..operators import themes as T
+from ..operators import nmf as NMF
+from ..operators import terms as TM
+from ..operators import topics as TP
 from ..operators import trends as TR
+from ..operators import vocabulary as VOC
 from ..operators.normalize import normalize_reviews as _normalize
 from ..session import work_path
+from ..sinks import files as FILES
 from ..sinks.keyed_table import read_keyed_table, upsert_latest
 from ..sources import feed as FEED
+from ..sources.tables import cloud_stop_words
+from . import batch as BATCH
+from . import topic_model as TMOD
 from .inputs import FeedbackTables
 
 SCORED_COLUMNS = ("review_id", "created_at", "rating", "review_text", "text_clean", "sent_compound", "sentiment_label")
@@ -214,3 +221,156 @@ def theme_summary_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_theme_trend(spark: SparkSession, folder: str) -> DataFrame:
     return TR.monthly_theme_trend(FeedbackTables(spark, folder).themed_current())
+
+
+# ---------------------------------------------------------------- complaint terms
+
+def _negative_texts(t: FeedbackTables, extra: tuple[str, ...] = ()) -> DataFrame:
+    scored = t.scored_current()
+    return scored.where(F.col("sentiment_label") == "negative").select("review_id", *extra, "text_clean")
+
+
+def negative_terms(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    return TM.negative_terms(TM.content_words(_negative_texts(t), cloud_stop_words(t.stop_words)))
+
+
+def negative_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    return TM.negative_phrases(_negative_texts(t), cloud_stop_words(t.stop_words))
+
+
+def complaint_terms_by_theme(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    themed = t.themed_current()
+    negatives = themed.where(F.col("sentiment_label") == "negative").select("review_id", "theme", "text_clean")
+    words = TM.content_words(negatives, cloud_stop_words(t.stop_words))
+    per_theme = TM.negative_terms(words, by=("theme",))
+    return TM.top_terms_per_group(per_theme, "theme", 20)
+
+
+def approx_top_negative_terms(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    words = TM.content_words(_negative_texts(t), cloud_stop_words(t.stop_words)).select("words")
+    return TM.approx_top_terms(words, m=200, eps=1e-4, fold=True).select(
+        "term", F.col("est").alias("est_count")
+    )
+
+
+# ---------------------------------------------------------------- vocabulary and TF-IDF
+
+def tokenize_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    return TMOD.review_terms(t.cleaned_current(), t.stop_words).select("review_id", "tokens")
+
+
+def review_ngrams(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    return TMOD.review_terms(t.cleaned_current(), t.stop_words).select("review_id", "terms")
+
+
+def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    cleaned = t.cleaned_current()
+    counts = VOC.review_term_counts(TMOD.review_terms(cleaned, t.stop_words))
+    return VOC.build_vocabulary(counts, cleaned.count())
+
+
+def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    cleaned = t.cleaned_current()
+    counts = VOC.review_term_counts(TMOD.review_terms(cleaned, t.stop_words))
+    vocabulary = VOC.build_vocabulary(counts, cleaned.count())
+    return VOC.tfidf_vectors(VOC.tfidf_rows(counts, vocabulary))
+
+
+def approx_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    terms = TMOD.review_terms(t.cleaned_current(), t.stop_words).select(F.col("terms").alias("words"))
+    return TM.approx_top_terms(terms, m=5000, eps=1e-5, fold=False).select("term", F.col("est").alias("est_tf"))
+
+
+# ---------------------------------------------------------------- topics
+
+def _topic_inputs(spark: SparkSession, folder: str) -> tuple[FeedbackTables, TMOD.TopicInputs]:
+    t = FeedbackTables(spark, folder)
+    return t, TMOD.prepare(t.cleaned_current(), t.stop_words)
+
+
+def seed_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """The NNDSVDa starting H for six topics, with each topic's singular value."""
+    t, inputs = _topic_inputs(spark, folder)
+    k = min(6, inputs.vocab_size)
+    seed = NMF.seed_topics(inputs.matrix, inputs.vocab_size, k, with_initial_loss=False)
+    weights = TP.topic_weights(spark, seed.h, inputs.term_list)
+    sv = spark.createDataFrame([(i, float(s)) for i, s in enumerate(seed.singular_values)], "topic_id int, singular_value double")
+    return weights.join(F.broadcast(sv), "topic_id")
+
+
+def fit_topics(spark: SparkSession, folder: str) -> DataFrame:
+    t, inputs = _topic_inputs(spark, folder)
+    fit = NMF.fit_topics(inputs.matrix, inputs.vocab_size, min(6, inputs.vocab_size))
+    return TP.topic_weights(spark, fit.h, inputs.term_list)
+
+
+def topic_terms(spark: SparkSession, folder: str) -> DataFrame:
+    t, inputs = _topic_inputs(spark, folder)
+    fit = NMF.fit_topics(inputs.matrix, inputs.vocab_size, min(6, inputs.vocab_size))
+    return TP.topic_terms(TP.topic_weights(spark, fit.h, inputs.term_list))
+
+
+def assign_review_topics(spark: SparkSession, folder: str) -> DataFrame:
+    t, inputs = _topic_inputs(spark, folder)
+    return TMOD.fit_and_label(inputs, t.theme_keywords, k=6, variant="batch").assignments
+
+
+def label_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic labelling applied to stand-in topics: each product's ten most frequent terms."""
+    t = FeedbackTables(spark, folder)
+    terms = TMOD.review_terms(t.cleaned_current(), t.stop_words, keep=("product_id",))
+    top = TP.product_top_terms(terms)
+    products = t.current().select("product_id").distinct()
+    lists = products.join(top, "product_id", "left").withColumn(
+        "terms", F.coalesce("terms", F.array().cast("array<string>"))
+    )
+    return TP.label_term_lists(lists, t.theme_keywords, "batch").select("product_id", "joined", "theme", "hits")
+
+
+def topic_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit quality and themes found for every k from 4 to 10, from one shared seed."""
+    t, inputs = _topic_inputs(spark, folder)
+    seed = TMOD.largest_seed(inputs, 10)
+    rows = []
+    for k in range(4, 11):
+        fitted = TMOD.fit_and_label(inputs, t.theme_keywords, k=k, variant="interactive", seed=seed)
+        themes, top_theme = TMOD.themes_found(fitted)
+        rows.append((k, float(fitted.fit.loss), TMOD.relative_loss(fitted.fit), int(themes), top_theme))
+    return spark.createDataFrame(rows, "k int, loss double, relative_loss double, themes int, top_theme string")
+
+
+def explore_themes(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    explorer = BATCH.ThemeExplorer.prepare(t.typed_current(), t.sentiment_words, t.stop_words, t.theme_keywords)
+    return explorer.explore(k)
+
+
+def analyze_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch run over ``<folder>/reviews.csv`` if present, else the Parquet feed."""
+    t = FeedbackTables(spark, folder)
+    base = folder.rstrip("/")
+    return BATCH.analyze_reviews(
+        spark, [f"{base}/reviews.csv", f"{base}/reviews.parquet"], t.sentiment_words, t.stop_words,
+        t.theme_keywords, t.theme_actions, work_path(spark, "analysis"),
+    )
+
+
+def write_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the scored reviews as CSV and return what a reader gets back, as strings."""
+    path = work_path(spark, "enriched_csv")
+    scored = FeedbackTables(spark, folder).scored_current().select(*SCORED_COLUMNS)
+    FILES.write_csv(scored, path)
+    back = FILES.read_csv_strings(spark, path)
+    return back.select(
+        "review_id", F.coalesce("review_text", F.lit("")).alias("review_text"), "text_clean", "sent_compound",
+        "sentiment_label",
+    )

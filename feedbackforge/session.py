@@ -72,3 +72,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Operators that run Python on executors (Arrow batches, grouped pandas) pickle
+    functions of this package by reference, so the workers need the package.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_feedbackforge_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="feedbackforge-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "feedbackforge"), "zip", root_dir=os.path.dirname(package_dir), base_dir="feedbackforge"
+    )
+    sc.addPyFile(archive)
+    sc._feedbackforge_shipped = True
