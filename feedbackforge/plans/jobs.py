@@ -23,8 +23,11 @@ from ..operators.normalize import normalize_reviews as _normalize
 from ..session import work_path
 from ..sinks import files as FILES
 from ..sinks.keyed_table import read_keyed_table, upsert_latest
+from ..sources import exports as EXPORTS
 from ..sources import feed as FEED
 from ..sources.tables import cloud_stop_words
+from ..streaming import export_streams as EXPORT_STREAMS
+from ..streaming import feed_streams as STREAMS
 from . import batch as BATCH
 from . import topic_model as TMOD
 from .inputs import FeedbackTables
@@ -374,3 +377,52 @@ def write_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
         "review_id", F.coalesce("review_text", F.lit("")).alias("review_text"), "text_clean", "sent_compound",
         "sentiment_label",
     )
+
+
+# ---------------------------------------------------------------- partner exports
+
+def ingest_partner_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every partner file, append the rows (extra columns kept) to a review table, return its rows."""
+    t = FeedbackTables(spark, folder)
+    table = work_path(spark, "partner_reviews")
+    quarantine = work_path(spark, "partner_quarantine")
+    EXPORTS.quarantine_export_files(t.review_exports).write.mode("append").parquet(quarantine)
+    EXPORTS.parse_export_rows(t.review_exports).write.mode("append").parquet(table)
+    return spark.read.parquet(table).select(*EXPORTS.EXPORT_ROW_COLUMNS)
+
+
+def quarantine_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    return EXPORTS.quarantine_export_files(FeedbackTables(spark, folder).review_exports)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_current_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into the current-version table and return the table once caught up."""
+    stream = STREAMS.feed_stream(spark, folder)
+    return STREAMS.stream_current_reviews(spark, stream, work_path(spark, "stream_current_reviews"))
+
+
+def stream_sentiment_daily(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    stream = STREAMS.feed_stream(spark, folder)
+    return STREAMS.stream_sentiment_daily(spark, stream, work_path(spark, "stream_sentiment_daily"), t.sentiment_words)
+
+
+def stream_theme_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    stream = STREAMS.feed_stream(spark, folder)
+    return STREAMS.stream_theme_kpis(spark, stream, work_path(spark, "stream_theme_kpis"), t.sentiment_words,
+                                     t.theme_keywords)
+
+
+def stream_theme_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    stream = STREAMS.feed_stream(spark, folder)
+    return STREAMS.stream_theme_alerts(spark, stream, work_path(spark, "stream_theme_alerts"), t.sentiment_words,
+                                       t.theme_keywords)
+
+
+def stream_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
+    stream = STREAMS.feed_stream(spark, folder, table="review_exports")
+    return EXPORT_STREAMS.stream_ingest_exports(spark, stream, work_path(spark, "stream_ingest_exports"))

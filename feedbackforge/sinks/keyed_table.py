@@ -62,3 +62,42 @@ def upsert_latest(
         .partitionBy(BUCKET_COLUMN)
         .parquet(table_path)
     )
+
+
+def upsert_with_changes(
+    spark: SparkSession,
+    table_path: str,
+    changes_path: str,
+    batch: DataFrame,
+    key: str = "review_id",
+    order: tuple[str, ...] = VERSION_ORDER,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Upsert ``batch`` and return the rows it changed: (key, old, new) with old null for a new key.
+
+    The changes are committed to ``changes_path`` before the table is touched.
+    If that folder is already committed (a replay after a failure), the stored
+    changes are reused and only the idempotent upsert is redone, so consumers
+    of the changes see each batch exactly once.
+    """
+    if not table_exists(spark, changes_path):
+        columns = batch.columns
+        incoming = latest_versions(batch, key, order)
+        if table_exists(spark, table_path):
+            touched = incoming.select(_bucket(key, buckets).alias(BUCKET_COLUMN)).distinct()
+            stored = (
+                spark.read.parquet(table_path)
+                .join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
+                .select(*columns)
+                .join(incoming.select(key), key, "left_semi")
+            )
+        else:
+            stored = spark.createDataFrame([], batch.schema).select(*columns)
+        winners = latest_versions(stored.unionByName(incoming), key, order)
+        old = stored.select(key, F.struct(*columns).alias("old"))
+        new = winners.select(key, F.struct(*columns).alias("new"))
+        changes = new.join(old, key, "left").where(~F.col("new").eqNullSafe(F.col("old")))
+        changes.write.mode("overwrite").parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
+    upsert_latest(spark, table_path, changes.select("new.*"), key, order, buckets)
+    return changes
