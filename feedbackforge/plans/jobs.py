@@ -15,6 +15,7 @@ from ..operators import profile as P
 from ..operators import report as R
 from ..operators import themes as T
 from ..operators import nmf as NMF
+from ..operators import prompts as PROMPTS
 from ..operators import terms as TM
 from ..operators import topics as TP
 from ..operators import trends as TR
@@ -426,3 +427,26 @@ def stream_theme_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     stream = STREAMS.feed_stream(spark, folder, table="review_exports")
     return EXPORT_STREAMS.stream_ingest_exports(spark, stream, work_path(spark, "stream_ingest_exports"))
+
+
+# ---------------------------------------------------------------- summaries
+
+def summary_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    return PROMPTS.summary_prompts(_normalize(FeedbackTables(spark, folder).current()))
+
+
+def summarize_feedback(spark: SparkSession, folder: str, complete=PROMPTS.extractive_completion) -> DataFrame:
+    """One summary of all feedback; ``complete`` is the caller's model (an extractive stand-in by default)."""
+    normalized = _normalize(FeedbackTables(spark, folder).current())
+    texts = normalized.select(F.lit("all").alias("group"), F.col("review_id").alias("id"),
+                              F.col("review_text").alias("text"))
+    return PROMPTS.summarize_groups(texts, complete).select("summary", "error")
+
+
+def summarize_feedback_by_theme(spark: SparkSession, folder: str, complete=PROMPTS.extractive_completion) -> DataFrame:
+    """One summary per theme of its negative reviews."""
+    themed = FeedbackTables(spark, folder).themed_current()
+    texts = themed.where(F.col("sentiment_label") == "negative").select(
+        F.col("theme").alias("group"), F.col("review_id").alias("id"), F.col("review_text").alias("text")
+    )
+    return PROMPTS.summarize_groups(texts, complete).select(F.col("group").alias("theme"), "summary", "error")
