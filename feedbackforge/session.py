@@ -66,6 +66,25 @@ def local_fs_path(path: str) -> str:
     return path
 
 
+COMMIT_MARKER = "_committed"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Drop a marker in a folder once everything in it is written (readers skip '_' files)."""
+    fs, jpath = _fs_path(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
+    fs.create(jpath, True).close()
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if the path exists on its filesystem (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

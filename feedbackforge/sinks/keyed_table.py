@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
+from ..session import is_committed, mark_committed
 from ..sources.feed import VERSION_ORDER, latest_versions
 
 BUCKET_COLUMN = "_bucket"
@@ -26,7 +26,8 @@ def _bucket(key: str, buckets: int):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """True once a first complete write of the table (or change set) has finished."""
+    return is_committed(spark, path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -62,6 +63,7 @@ def upsert_latest(
         .partitionBy(BUCKET_COLUMN)
         .parquet(table_path)
     )
+    mark_committed(spark, table_path)
 
 
 def upsert_with_changes(
@@ -98,6 +100,7 @@ def upsert_with_changes(
         new = winners.select(key, F.struct(*columns).alias("new"))
         changes = new.join(old, key, "left").where(~F.col("new").eqNullSafe(F.col("old")))
         changes.write.mode("overwrite").parquet(changes_path)
+        mark_committed(spark, changes_path)
     changes = spark.read.parquet(changes_path)
     upsert_latest(spark, table_path, changes.select("new.*"), key, order, buckets)
     return changes
