@@ -7,7 +7,7 @@ LEXICON = [("good", "word", 2.0), ("bad", "word", -2.0), ("very", "booster", Non
 CASES = [
     ("good", 0.4588), ("very good", 0.5095), ("not good", -0.357), ("good but bad", -0.4588),
     ("isn t good", 0.4588), ("", 0.0), ("nan", 0.0), ("blank", 0.0), ("not very good", -0.4013),
-    ("good good good good good good good good", 0.9718),
+    ("good good good good good good good good", 0.9719),
 ]
 
 
