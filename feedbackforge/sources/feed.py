@@ -21,6 +21,28 @@ from .tables import REVIEW_COLUMNS
 VERSION_ORDER = ("updated_at", "ingested_at")
 QUARANTINE_NULL_KEY = "null review_id"
 
+# Reference SQL (DuckDB dialect, over the feed registered as the view ``reviews``)
+# stating what the feed jobs return; the tests compare the jobs with it.
+DISTINCT_DELIVERIES_SQL = """
+SELECT review_id, product_id, source, lang, app_version, country, rating, review_text,
+       created_at, updated_at, ingested_at, count(*) AS copies
+FROM reviews GROUP BY ALL
+"""
+
+LATEST_VERSIONS_SQL = """
+SELECT review_id, product_id, source, lang, app_version, country, rating, review_text,
+       created_at, updated_at, ingested_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY review_id
+    ORDER BY updated_at DESC NULLS LAST, ingested_at DESC NULLS LAST, product_id DESC NULLS LAST,
+             source DESC NULLS LAST, lang DESC NULLS LAST, app_version DESC NULLS LAST,
+             country DESC NULLS LAST, rating DESC NULLS LAST, review_text DESC NULLS LAST,
+             created_at DESC NULLS LAST) AS version_rank
+  FROM reviews WHERE review_id IS NOT NULL)
+WHERE version_rank = 1
+"""
+
 
 def latest_versions(feed: DataFrame, key: str = "review_id", order: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
     """One row per non-null key: the row with the greatest ``order`` columns.
