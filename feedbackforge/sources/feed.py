@@ -13,7 +13,7 @@ per-review aggregations need no further exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import REVIEW_COLUMNS
@@ -48,18 +48,24 @@ def latest_versions(feed: DataFrame, key: str = "review_id", order: tuple[str, .
     """One row per non-null key: the row with the greatest ``order`` columns.
 
     Exact repeats tie and are interchangeable. Rows that tie on the order
-    columns but differ elsewhere are broken by the remaining columns, so the
-    choice is deterministic across runs and partitionings.
+    columns but differ elsewhere are broken by the remaining columns (greater
+    wins, null below any value), so the choice is deterministic across runs and
+    partitionings.
+
+    This is a ``max_by`` aggregate rather than a ranking window: partial
+    aggregation keeps one candidate per key and map partition before the
+    shuffle, so a key with a huge number of versions or redeliveries never
+    lands whole in one task.
     """
     columns = feed.columns
     rest = [c for c in columns if c != key and c not in order]
-    ranking = [F.col(c).desc_nulls_last() for c in order] + [F.col(c).desc_nulls_last() for c in rest]
-    w = Window.partitionBy(key).orderBy(*ranking)
+    ordering = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    payload = F.struct(*[F.col(c) for c in columns if c != key])
     return (
         feed.where(F.col(key).isNotNull())
-        .withColumn("_version_rank", F.row_number().over(w))
-        .where("_version_rank = 1")
-        .drop("_version_rank")
+        .groupBy(key)
+        .agg(F.max_by(payload, ordering).alias("_latest"))
+        .select(key, "_latest.*")
         .select(*columns)
     )
 
