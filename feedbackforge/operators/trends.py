@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.values import version_key
+from .ranking import global_rank
 
 
 def _share(label: str) -> Column:
@@ -57,9 +58,10 @@ def product_sentiment(scored: DataFrame, min_reviews: int = 20) -> DataFrame:
         F.avg("rating").alias("avg_rating"),
         F.avg("sent_compound").alias("avg_compound"),
     ).where(F.col("reviews") >= min_reviews)
-    # Ranking runs over one row per qualifying product, after aggregation.
-    w = Window.orderBy(F.desc("neg_share"), F.desc("reviews"), F.asc("product_id"))
-    return per_product.withColumn("rank", F.row_number().over(w).cast("int"))
+    # The number of products grows with the feed, so the rank is a distributed sort plus
+    # partition offsets rather than a window over one partition.
+    ranked = global_rank(per_product, [F.desc("neg_share"), F.desc("reviews"), F.asc("product_id")])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def sentiment_by_app_version(scored: DataFrame) -> DataFrame:
