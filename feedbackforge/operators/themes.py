@@ -4,8 +4,10 @@ A theme's score for a text is the number of its distinct keywords found as
 substrings of the text; the highest score wins, ties going to the theme with the
 lower priority number, and a text with no hit is 'Other'. With a hint table of
 bounded size the rule compiles to one projection of ``instr`` tests (no join, no
-shuffle); a larger table is matched per partition with an Aho-Corasick
-automaton shipped to the executors.
+shuffle); a larger table, up to a checked size, is matched per partition with an
+Aho-Corasick automaton shipped to the executors; beyond that, every substring of
+a text whose length is a keyword length is equi-joined to the keywords, so no
+side is broadcast and the work is spread over the cluster.
 
 Every per-theme aggregate is a grouped aggregation with partial aggregation, so
 each map task sends at most one small row per theme, however skewed the themes.
@@ -17,11 +19,15 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ..session import ship_package
-from ..sources.tables import bounded_rows, theme_hints
+from ..sources.tables import DIMENSION_ROW_LIMIT, bounded_rows, theme_hints
 
 OTHER = "Other"
+# Hint tables up to this many rows are compiled into an automaton on the driver and
+# broadcast; larger ones take the join path.
+AUTOMATON_KEYWORD_LIMIT = 2_000_000
 DEFAULT_ACTION = "Address the main complaints under this theme."
 
 
@@ -48,15 +54,16 @@ def best_theme_expr(text: Column, rows) -> Column:
     )
 
 
-def _automaton_themes(df: DataFrame, text_col: str, hints: DataFrame) -> DataFrame:
+def _automaton_themes(df: DataFrame, text_col: str, rows) -> DataFrame:
     """Keyword themes for a hint table too large to inline, via Aho-Corasick per partition."""
     import ahocorasick  # available on the executors' Python
 
-    rows = hints.collect()
     plan = _themes_in_order(rows)
     sc = df.sparkSession.sparkContext
     shipped = sc.broadcast([(t, p, kws) for t, p, kws in plan])
-    out_schema = df.schema.add("theme", "string").add("hits", "int")
+    out_schema = StructType(
+        [*df.schema.fields, StructField("theme", StringType()), StructField("hits", IntegerType())]
+    )
 
     def assign(batches):
         themes = shipped.value
@@ -87,13 +94,53 @@ def _automaton_themes(df: DataFrame, text_col: str, hints: DataFrame) -> DataFra
     return df.mapInPandas(assign, out_schema)
 
 
+def _joined_themes(df: DataFrame, text_col: str, hints: DataFrame) -> DataFrame:
+    """Keyword themes for a hint table of any size, as a distributed substring join.
+
+    Each text yields its substrings of every length some keyword has (the set of
+    lengths is bounded by the longest keyword); an equi-join on the substring
+    finds the keywords it contains. Hits are distinct keywords per theme, and the
+    winner is picked by the same (hits, -priority, theme) order as the other paths.
+    """
+    keyed = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    lengths = sorted(r["n"] for r in hints.select(F.length("keyword").alias("n")).distinct().collect() if r["n"])
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    def pieces_of(n: int) -> Column:
+        every_start = F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, n))
+        return F.when(F.length(text) >= n, every_start).otherwise(F.array().cast("array<string>"))
+
+    starts = [pieces_of(n) for n in lengths]
+    pieces = F.array_distinct(F.flatten(F.array(*starts))) if starts else F.array().cast("array<string>")
+    priorities = hints.groupBy("theme").agg(F.min("priority").alias("priority"))
+    found = (
+        keyed.select("_row", F.explode(pieces).alias("keyword"))
+        .join(hints.select("keyword", "theme").distinct(), "keyword")
+        .groupBy("_row", "theme")
+        .agg(F.count_distinct("keyword").cast("int").alias("hits"))
+        .join(priorities, "theme")
+    )
+    best = found.groupBy("_row").agg(
+        F.max(F.struct("hits", (-F.col("priority")).alias("neg_priority"), "theme")).alias("_best")
+    )
+    return (
+        keyed.join(best, "_row", "left")
+        .withColumn("theme", F.coalesce(F.col("_best.theme"), F.lit(OTHER)))
+        .withColumn("hits", F.coalesce(F.col("_best.hits"), F.lit(0)).cast("int"))
+        .drop("_row", "_best")
+    )
+
+
 def with_keyword_theme(df: DataFrame, theme_keywords: DataFrame, variant: str = "batch",
-                       text_col: str = "text_clean") -> DataFrame:
+                       text_col: str = "text_clean", inline_limit: int = DIMENSION_ROW_LIMIT,
+                       automaton_limit: int = AUTOMATON_KEYWORD_LIMIT) -> DataFrame:
     """Add ``theme`` and ``hits`` from the hint keywords of ``variant`` found in ``text_col``."""
     hints = theme_hints(theme_keywords, variant)
-    rows = bounded_rows(hints)
+    rows = bounded_rows(hints, inline_limit)
     if rows is None:
-        return _automaton_themes(df, text_col, hints)
+        rows = bounded_rows(hints, automaton_limit)
+        if rows is None:
+            return _joined_themes(df, text_col, hints)
+        return _automaton_themes(df, text_col, rows)
     best = best_theme_expr(F.col(text_col), rows)
     return df.withColumn("_best", best).withColumn("theme", F.col("_best.theme")).withColumn(
         "hits", F.col("_best.hits").cast("int")

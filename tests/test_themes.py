@@ -102,3 +102,29 @@ def test_recommendations_fall_back(spark):
     actions = spark.createDataFrame([("Support", "act")], "theme string, action string")
     got = {r.theme: r.action for r in T.recommend_actions(summary, actions).collect()}
     assert got == {"Support": "act", "Mystery": T.DEFAULT_ACTION}
+
+
+def test_keyword_theme_paths_agree(spark, small, odd):
+    """Inline expression, broadcast automaton and substring join give the same themes."""
+    import os
+
+    from feedbackforge.functions.text import clean_text
+
+    keywords = read_table(spark, small, "theme_keywords")
+    texts = []
+    for folder in (small, odd):
+        reviews = spark.read.parquet(os.path.join(folder, "reviews.parquet"))
+        texts.append(reviews.select("review_id", clean_text(F.col("review_text")).alias("text_clean")))
+    extra = spark.createDataFrame(
+        [(-1, None), (-2, ""), (-3, "a"), (-4, "loginloginlogin crash crashes refund")], "review_id long, text_clean string"
+    )
+    df = texts[0].unionByName(texts[1]).unionByName(extra)
+    for variant in ("batch", "interactive"):
+        inline = T.with_keyword_theme(df, keywords, variant)
+        automaton = T.with_keyword_theme(df, keywords, variant, inline_limit=1)
+        joined = T.with_keyword_theme(df, keywords, variant, inline_limit=1, automaton_limit=1)
+        want = inline.select("review_id", "text_clean", "theme", "hits")
+        for other in (automaton, joined):
+            got = other.select("review_id", "text_clean", "theme", "hits")
+            assert got.count() == want.count()
+            assert got.exceptAll(want).count() == 0
