@@ -5,11 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.values import nan_to_null, null_if_null_like, parse_iso_timestamp
+from ..functions.values import NULL_LIKE_STRINGS, nan_to_null, null_if_null_like, parse_iso_timestamp
+from ..sources.feed import LATEST_VERSIONS_SQL
+from .profile import ISO_DATE_SQL
 
 NORMALIZED_COLUMNS = ("review_id", "product_id", "created_at", "rating", "review_text")
 
 
+# Reference SQL (DuckDB dialect, over the feed registered as the view ``reviews``)
+# stating what normalize_reviews returns; the tests compare the job with it.
+NORMALIZED_REVIEWS_SQL = f"""
+WITH current AS ({LATEST_VERSIONS_SQL})
+SELECT review_id, product_id, {ISO_DATE_SQL} AS created_at,
+       CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating,
+       CASE WHEN review_text IN ({", ".join("'" + v + "'" for v in NULL_LIKE_STRINGS)}) THEN NULL
+            ELSE review_text END AS review_text
+FROM current
+"""
+
+
 class MissingReviewTextError(ValueError):
     """The input has no ``review_text`` column, so there is nothing to analyse."""
 
