@@ -72,12 +72,16 @@ def sentiment_by_app_version(scored: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("reviews"), _share("negative").alias("neg_share"))
         .withColumn("_key", version_key(F.col("app_version")))
     )
-    # One row per version: the ordering window sees only the distinct versions.
-    w = Window.orderBy(F.col("_key"), F.col("app_version"))
-    return (
-        per_version.withColumn("prev_version", F.lag("app_version").over(w))
-        .withColumn("delta", F.col("neg_share") - F.lag("neg_share").over(w))
-        .select("app_version", "reviews", "neg_share", "prev_version", "delta")
+    # Versions are ranked by a distributed sort, and each one meets the next lower
+    # version by an equi-join on rank - 1, so no step gathers all versions in one task.
+    ranked = global_rank(per_version, [F.col("_key"), F.col("app_version")], "_rank")
+    previous = ranked.select(
+        (F.col("_rank") + 1).alias("_rank"),
+        F.col("app_version").alias("prev_version"),
+        F.col("neg_share").alias("_prev_share"),
+    )
+    return ranked.join(previous, "_rank", "left").select(
+        "app_version", "reviews", "neg_share", "prev_version", (F.col("neg_share") - F.col("_prev_share")).alias("delta")
     )
 
 
