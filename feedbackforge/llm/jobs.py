@@ -2,11 +2,59 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedbackforge.llm import passage_dedup, string_dedup
-from feedbackforge.llm.tables import documents
+from feedbackforge.llm import decontamination, passage_dedup, repetition, shards, source_mix, string_dedup, token_files
+from feedbackforge.llm.tables import documents, read_table
+from feedbackforge.session import work_path
+
+#: File of the tokenizer folder, and the id that ends a document.
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
+
+
+def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from the written token files.
+
+    tokenizers is the folder of tokenizer files; TOKENIZER_DIR names it if it is not given.
+    """
+    path = work_path(spark, "token-files")
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    token_files.write_token_files(documents(spark, folder), path, tokenizer, END_ID)
+    return token_files.token_checksums(spark, path)
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources at weights 5, 2 and 1 takes of each document."""
+    return source_mix.mix_sources(documents(spark, folder)).select("document.doc_id", "size", "source_size", "target", "taken")
+
+
+def judge_repetition(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures of each document and whether it repeats itself too much to be kept."""
+    return repetition.judge_repetition(documents(spark, folder)).select(
+        "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_covered", "longest_repeat"
+    )
+
+
+def shard_documents(spark: SparkSession, folder: str, count: int = 24) -> DataFrame:
+    """Shard and slot of every document, and the shard it would have with one more shard."""
+    text = F.coalesce("text", F.lit(""))
+    rows = documents(spark, folder).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
+        shards.jump_shard(F.col("doc_id"), count).alias("shard"), shards.jump_shard(F.col("doc_id"), count + 1).alias("grown_shard"),
+    )
+    return shards.shard_slots(rows.withColumn("tie", F.col("text_crc32"))).select(
+        "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard"
+    )
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in 13-word windows of benchmark items."""
+    found = decontamination.find_contamination(documents(spark, folder), read_table(spark, folder, "benchmark"))
+    names = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return found.select("document.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), names.alias("items_sha256"), "contaminated")
 
 
 def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
