@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedbackforge.llm import decontamination, passage_dedup, repetition, shards, source_mix, string_dedup, token_files
+from feedbackforge.llm import decontamination, masked_model, passage_dedup, repetition, shards, similar_documents, source_mix, string_dedup, token_files
 from feedbackforge.llm.tables import documents, read_table
 from feedbackforge.session import work_path
 
@@ -67,3 +67,14 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 35-word passages that occur more than once."""
     cleaned = passage_dedup.remove_repeated_passages(documents(spark, folder))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their 3-word shingles, directly or through others."""
+    return similar_documents.similar_documents(documents(spark, folder), width=3, percent=90)
+
+
+def score_by_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each document's words can be told from the words around them."""
+    scored = masked_model.score_by_neighbours(documents(spark, folder))
+    return scored.select("document.doc_id", "n_words", "log_likelihood", "mean_log_likelihood")

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from feedbackforge.session import ship_package, work_path
 from feedbackforge.sources.tables import read_table
 
-__all__ = ["documents", "read_table", "row_key", "stored"]
+__all__ = ["documents", "if_small", "read_table", "row_key", "stored"]
+
+#: Rows of a few numbers each that may be sent to every executor.
+BROADCAST_ROWS = 1_000_000
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +30,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def if_small(rows: DataFrame) -> DataFrame:
+    """Rows of a stored table, marked for broadcast if they are few enough; more are joined by shuffle."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def row_key() -> Column:
     """64-bit key of a document's content: its id and text, nulls included.
 
