@@ -32,9 +32,11 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(caps)
 
 
-def parts_of_band(band: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """So many parts that two similar sets of this band or the one below agree in one of them."""
-    return allowed_difference(2 * size_bands(percent)[band], percent) + 1
+def parts_of_band(band: np.ndarray | int, percent: int) -> tuple[np.ndarray | int, np.ndarray | int]:
+    """Parts for sets of this band, and in how many of them at least two similar sets agree."""
+    most = allowed_difference(2 * size_bands(percent)[band], percent)
+    spare = np.where(most > 0, 1 + most // 10, 1)
+    return most + spare, spare
 
 
 @dataclass(frozen=True)
@@ -60,19 +62,24 @@ def cut_runs(members: np.ndarray, offsets: np.ndarray, parts: np.ndarray) -> Run
 def signatures(members: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (set, signature) such that two different, similar sets have one in common.
 
-    A set signs for its own band and for the next, where a larger partner may be.
+    A set signs for its own band and for the next, where a larger partner may be. Runs of very few
+    members say little. A set that has fewer of them than the parts in which it agrees with any similar
+    set can do without, as it also agrees in another part.
     """
-    sizes = np.diff(offsets)
+    sizes, few = np.diff(offsets), 25 // (100 - percent)
     band = np.searchsorted(size_bands(percent), sizes)
     found = []
     for step in (0, 1):
-        parts = parts_of_band(band + step, percent)
+        parts, agreeing = parts_of_band(band + step, percent)
         runs = cut_runs(members, offsets, parts)
         own = np.repeat(np.arange(len(parts)), parts)
         place = np.arange(len(own)) - runs.first[own]
         salt = texts.mix((place + (band[own] + step) * (1 << 32)).astype(np.uint64))
+        weak = np.diff(runs.bounds) <= few
+        needed = np.bincount(own[weak], minlength=len(parts)) >= agreeing
         # Sets of a band with a single part are only similar if they are equal.
-        found.append((own[parts[own] > 1], texts.mix(runs.labels + salt)[parts[own] > 1]))
+        good = (parts[own] > 1) & (~weak | needed[own])
+        found.append((own[good], texts.mix(runs.labels + salt)[good]))
     return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
 
 

@@ -5,8 +5,8 @@
 2. Sets that share no signature with another are done. The others meet in blocks, where a prefix tree
    of the block's sets is joined with itself (see set_trie).
 3. First every set meets the smallest partner that its signatures lead to. This links large groups of
-   near copies without comparing all with all. Only where sets with a common signature are still in
-   different groups are the remaining pairs compared.
+   near copies without comparing all with all. Only sets that still share signatures with sets of
+   other groups meet once more.
 """
 
 from __future__ import annotations
@@ -144,6 +144,29 @@ def _sets(documents: DataFrame, keys: DataFrame, width: int) -> DataFrame:
     return chosen.mapInArrow(gather, "node long, size long, members binary").groupBy("node").agg(F.first("size").alias("size"), F.first("members").alias("members"))
 
 
+def _remaining_meetings(postings: DataFrame) -> DataFrame:
+    """Meetings of the sets that share signatures with sets of other groups.
+
+    Sets that signatures connect, directly or through others, meet as a whole if a block takes them all.
+    Of larger crowds, those with a common signature meet.
+    """
+    split = postings.groupBy("signature").agg(
+        F.min("linked").alias("main"), F.max("linked").alias("other"), F.min("node").alias("lowest"), F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("node")).alias("all")
+    )
+    split = stored(split.where("main != other").drop("other"), "split-signatures")
+    rest = stored(postings.join(if_small(split), "signature"), "remaining-postings")
+    crowds = smallest_reachable(rest.select("node", F.col("lowest").alias("other")))
+    crowded = rest.join(if_small(crowds), "node", "left").withColumn("crowd", F.coalesce("root", "node"))
+    nodes = crowded.groupBy("crowd", "node").agg(F.first("size").alias("size"), F.first("linked").alias("linked"))
+    sizes = stored(nodes.groupBy("crowd").agg(F.min("linked").alias("first"), (F.count(F.lit(1)) <= BLOCK_SETS).alias("whole")), "crowds")
+    together = nodes.join(if_small(sizes), "crowd").where("whole").select(F.col("crowd").alias("meeting"), "node", "size", "linked", (F.col("linked") != F.col("first")).alias("open"))
+    # Near copies share many signatures; the same sets need to meet once only.
+    large = crowded.join(if_small(sizes), "crowd").where("not whole")
+    once = stored(large.groupBy("rows", "all", "main").agg(F.min("signature").alias("signature")).select("signature"), "meeting-signatures")
+    apart = large.join(if_small(once), "signature").select(F.col("signature").alias("meeting"), "node", "size", "linked", (F.col("linked") != F.col("main")).alias("open"))
+    return together.unionByName(apart)
+
+
 def _components(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Key, doc_id, size and component (a number, null without words) of each document."""
     rows = stored(_signed(documents, width, percent), "signed-documents")
@@ -162,19 +185,13 @@ def _components(documents: DataFrame, width: int, percent: int) -> DataFrame:
     links = stored(_links(first, sets, percent), "first-links")
     groups = smallest_reachable(links)
 
-    linked = postings.join(if_small(groups), "node", "left").withColumn("linked", F.coalesce("root", "node"))
-    split = linked.groupBy("signature").agg(F.min("linked").alias("main"), F.max("linked").alias("other"), F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("node")).alias("all"))
-    # Near copies share many signatures; the same sets need to meet once only.
-    split = stored(split.where("main != other").groupBy("rows", "all", "main").agg(F.min("signature").alias("signature")), "split-signatures")
-    rest = linked.join(if_small(split.select("signature", "main")), "signature").select(
-        F.col("signature").alias("meeting"), "node", "size", "linked", (F.col("linked") != F.col("main")).alias("open")
-    )
-    links = _links(rest, sets, percent).unionByName(groups.withColumnRenamed("root", "other"))
+    linked = stored(postings.join(if_small(groups), "node", "left").select("signature", "node", "size", F.coalesce("root", "node").alias("linked")), "linked-postings")
+    links = _links(_remaining_meetings(linked), sets, percent).unionByName(groups.withColumnRenamed("root", "other"))
     groups = smallest_reachable(links)
     return rows.join(if_small(groups), "node", "left").select("key", "doc_id", "size", F.coalesce("root", "node").alias("component"))
 
 
-def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """Groups of documents that links between similar texts connect.
 
     Words are runs without ASCII white space, with A to Z in lower case. A document's set has its
@@ -193,7 +210,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     )
 
 
-def drop_similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def drop_similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """One document of each group of similar ones, with all its columns.
 
     The one with the smallest doc_id stays. Documents without words all stay. Of rows that are equal in

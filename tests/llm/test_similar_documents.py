@@ -44,7 +44,7 @@ def expected_groups(rows, width, percent):
     return [(row[0], len(s), smallest.get(own)) for row, s, own in zip(rows, sets, label, strict=True)], [smallest.get(own) for own in set(label)]
 
 
-@pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, 1024), (5, 80, 1024), (3, 90, 2)])
+@pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, 1024), (5, 80, 1024), (3, 90, 2), (5, 80, 3)])
 def test_groups(spark, document_rows, width, percent, block, monkeypatch):
     from feedbackforge.session import ship_package
 
