@@ -48,7 +48,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], repeats: int) ->
         .withColumn("limit", (F.col("source_size") * repeats).cast("double"))
         .withColumn("full_at", F.col("limit") / F.col("weight"))
         .withColumn("level", level)
-        .withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything))
+        .withColumn("turn", F.row_number().over(Window.orderBy("full_at", F.col("source").asc_nulls_last())))
+        .withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("turn", "level"))).over(everything)["level"])
         .select("source", "source_size", F.least("limit", F.coalesce(F.col("level") * F.col("weight"), F.col("limit"))).alias("target"))
     )
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from feedbackforge.llm.source_mix import mix_sources, mixed_documents
+from feedbackforge.llm.source_mix import mix_sources, mixed_documents, source_targets
 
 
 def targets(sizes: dict, weights=(5, 2, 1), repeats=3) -> dict:
@@ -49,6 +49,12 @@ def test_budgets(document_table, document_rows):
     assert sorted(map(repr, again)) == sorted(map(repr, found))
 
 
+@pytest.mark.parametrize("sizes", [{"a": 900, "b": 5, "c": 5}, {f"s{n:02}": 60 + n for n in range(20)} | {"hot": 4_000, None: 70}, {"a": 10}, {"a": 10, "b": 10, "c": 0}])
+def test_targets(spark, sizes):
+    rows = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    assert {x.source: x.target for x in source_targets(rows, (5, 2, 1), 3).collect()} == pytest.approx(targets(sizes))
+
+
 def test_mix_holds_the_taken_words(document_table):
     total = sum(row.taken for row in mix_sources(document_table).collect())
     mixed = mixed_documents(document_table)
