@@ -132,15 +132,16 @@ def _hits_by_join(df: DataFrame, key: str, tokens_col: str, lexicon: DataFrame)
     )
 
 
-def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "text_clean", key: str = "review_id",
-                   out_col: str = "sent_compound") -> DataFrame:
+def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "text_clean", out_col: str = "sent_compound") -> DataFrame:
     """Add the compound score of ``text_col`` (a cleaned text) to every row."""
     rows = bounded_rows(lexicon.select("term", "kind", "valence"), INLINE_LEXICON_LIMIT)
     with_tokens = df.withColumn("_tokens", space_tokens(F.col(text_col)))
     if rows is not None:
         scored = with_tokens.withColumn("_hits", _hits_from_map(F.col("_tokens"), _lexicon_map(rows)))
     else:
-        scored = _hits_by_join(with_tokens, key, "_tokens", lexicon)
+        # Ids may repeat or be missing, so each row gets a key of its own, fixed by the checkpoint.
+        keyed = with_tokens.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+        scored = _hits_by_join(keyed, "_row", "_tokens", lexicon).drop("_row")
     return scored.withColumn(out_col, compound_from_hits(F.col("_hits"))).drop("_tokens", "_hits")
 
 

@@ -4,9 +4,7 @@ A theme's score for a text is the number of its distinct keywords found as
 substrings of the text; the highest score wins, ties going to the theme with the
 lower priority number, and a text with no hit is 'Other'. With a hint table of
 bounded size the rule compiles to one projection of ``instr`` tests (no join, no
-shuffle); a larger table, up to a checked size, is matched per partition with an
-Aho-Corasick automaton shipped to the executors; beyond that, every substring of
-a text whose length is a keyword length is equi-joined to the keywords, so no
+shuffle); with a larger one, every substring of a text whose length is a keyword length is equi-joined to the keywords, so no
 side is broadcast and the work is spread over the cluster.
 
 Every per-theme aggregate is a grouped aggregation with partial aggregation, so
@@ -19,15 +17,10 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from ..session import ship_package
 from ..sources.tables import DIMENSION_ROW_LIMIT, bounded_rows, theme_hints
 
 OTHER = "Other"
-# Hint tables up to this many rows are compiled into an automaton on the driver and
-# broadcast; larger ones take the join path.
-AUTOMATON_KEYWORD_LIMIT = 2_000_000
 DEFAULT_ACTION = "Address the main complaints under this theme."
 
 
@@ -54,46 +47,6 @@ def best_theme_expr(text: Column, rows) -> Column:
     )
 
 
-def _automaton_themes(df: DataFrame, text_col: str, rows) -> DataFrame:
-    """Keyword themes for a hint table too large to inline, via Aho-Corasick per partition."""
-    import ahocorasick  # available on the executors' Python
-
-    plan = _themes_in_order(rows)
-    sc = df.sparkSession.sparkContext
-    shipped = sc.broadcast([(t, p, kws) for t, p, kws in plan])
-    out_schema = StructType(
-        [*df.schema.fields, StructField("theme", StringType()), StructField("hits", IntegerType())]
-    )
-
-    def assign(batches):
-        themes = shipped.value
-        auto = ahocorasick.Automaton()
-        for idx, (_, _, kws) in enumerate(themes):
-            for kw in kws:
-                owners = auto.get(kw, set()) if kw in auto else set()
-                owners.add((idx, kw))
-                auto.add_word(kw, owners)
-        auto.make_automaton()
-        for pdf in batches:
-            names, counts = [], []
-            for text in pdf[text_col]:
-                found: dict[int, set[str]] = defaultdict(set)
-                if text:
-                    for _, owners in auto.iter(text):
-                        for idx, kw in owners:
-                            found[idx].add(kw)
-                best = (0, 0, OTHER)
-                for idx, kws in found.items():
-                    cand = (len(kws), -themes[idx][1], themes[idx][0])
-                    best = max(best, cand)
-                names.append(best[2] if best[0] > 0 else OTHER)
-                counts.append(best[0])
-            yield pdf.assign(theme=names, hits=counts)
-
-    ship_package(df.sparkSession)
-    return df.mapInPandas(assign, out_schema)
-
-
 def _joined_themes(df: DataFrame, text_col: str, hints: DataFrame) -> DataFrame:
     """Keyword themes for a hint table of any size, as a distributed substring join.
 
@@ -131,16 +84,12 @@ def _joined_themes(df: DataFrame, text_col: str, hints: DataFrame) -> DataFrame:
 
 
 def with_keyword_theme(df: DataFrame, theme_keywords: DataFrame, variant: str = "batch",
-                       text_col: str = "text_clean", inline_limit: int = DIMENSION_ROW_LIMIT,
-                       automaton_limit: int = AUTOMATON_KEYWORD_LIMIT) -> DataFrame:
+                       text_col: str = "text_clean", inline_limit: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Add ``theme`` and ``hits`` from the hint keywords of ``variant`` found in ``text_col``."""
     hints = theme_hints(theme_keywords, variant)
     rows = bounded_rows(hints, inline_limit)
     if rows is None:
-        rows = bounded_rows(hints, automaton_limit)
-        if rows is None:
-            return _joined_themes(df, text_col, hints)
-        return _automaton_themes(df, text_col, rows)
+        return _joined_themes(df, text_col, hints)
     best = best_theme_expr(F.col(text_col), rows)
     return df.withColumn("_best", best).withColumn("theme", F.col("_best.theme")).withColumn(
         "hits", F.col("_best.hits").cast("int")
@@ -157,14 +106,18 @@ def _share(label: str) -> Column:
     return F.avg((F.col("sentiment_label") == label).cast("double"))
 
 
-def theme_kpis(themed: DataFrame, by: tuple[str, ...] = ("theme",)) -> DataFrame:
-    """Batch KPIs: keyed reviews, mean rating, negative and positive shares of all rows."""
-    return themed.groupBy(*by).agg(
+def _batch_kpis() -> list[Column]:
+    return [
         F.count("review_id").alias("count"),
         F.avg("rating").alias("avg_rating"),
         _share("negative").alias("neg_share"),
         _share("positive").alias("pos_share"),
-    )
+    ]
+
+
+def theme_kpis(themed: DataFrame, by: tuple[str, ...] = ("theme",)) -> DataFrame:
+    """Batch KPIs: keyed reviews, mean rating, negative and positive shares of all rows."""
+    return themed.groupBy(*by).agg(*_batch_kpis())
 
 
 def theme_kpis_interactive(themed: DataFrame) -> DataFrame:
@@ -176,13 +129,13 @@ def theme_kpis_interactive(themed: DataFrame) -> DataFrame:
     )
 
 
+def _example() -> Column:
+    return F.expr("min_by(review_text, struct(sent_compound, review_id)) FILTER (WHERE review_text IS NOT NULL)")
+
+
 def theme_examples(themed: DataFrame) -> DataFrame:
     """Raw text of the lowest-scoring review with text per theme, ties by lower review_id."""
-    return themed.groupBy("theme").agg(
-        F.expr(
-            "min_by(review_text, struct(sent_compound, review_id)) FILTER (WHERE review_text IS NOT NULL)"
-        ).alias("example")
-    )
+    return themed.groupBy("theme").agg(_example().alias("example"))
 
 
 def worst_quotes(themed: DataFrame) -> DataFrame:
@@ -195,11 +148,7 @@ def worst_quotes(themed: DataFrame) -> DataFrame:
 
 def theme_summary(themed: DataFrame) -> DataFrame:
     """Batch KPIs joined with each theme's example, in theme order."""
-    kpis = theme_kpis(themed)
-    examples = theme_examples(themed)
-    # Both sides hold one row per theme; adaptive execution sees their real size
-    # at run time and broadcasts them without a hint.
-    return kpis.join(examples, "theme", "left").orderBy("theme")
+    return themed.groupBy("theme").agg(*_batch_kpis(), _example().alias("example")).orderBy("theme")
 
 
 def rank_themes(summary: DataFrame) -> DataFrame:

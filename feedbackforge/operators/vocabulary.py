@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import alnum_runs, unigrams_and_bigrams
-from ..sources.tables import bounded_rows, topic_stop_words
+from ..sources.tables import topic_stop_words
+from .stop_words import blank_stop_words
 
 MAX_TERMS = 5000
 ENTRY_TYPE = "array<struct<term_id:int,term:string,weight:double>>"
@@ -22,23 +23,8 @@ ENTRY_TYPE = "array<struct<term_id:int,term:string,weight:double>>"
 
 def with_topic_tokens(df: DataFrame, stop_words: DataFrame, text_col: str = "text_clean") -> DataFrame:
     """Adds ``tokens``: runs of two or more a-z/0-9 characters minus the topic stop list."""
-    stops_df = topic_stop_words(stop_words)
-    rows = bounded_rows(stops_df)
-    runs = alnum_runs(F.col(text_col))
-    if rows is not None:
-        stops = sorted({r["word"] for r in rows})
-        stop_arr = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
-        return df.withColumn("tokens", F.filter(runs, lambda t: ~F.array_contains(stop_arr, t)))
-    key = "_row"
-    keyed = df.withColumn(key, F.monotonically_increasing_id())
-    exploded = keyed.select(key, F.posexplode(runs).alias("pos", "t"))
-    kept = exploded.join(stops_df.select(F.col("word").alias("t")), "t", "left_anti")
-    regrouped = kept.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "t"))), lambda x: x["t"]).alias("tokens")
-    )
-    return keyed.join(regrouped, key, "left").withColumn(
-        "tokens", F.coalesce(F.col("tokens"), F.array().cast("array<string>"))
-    ).drop(key)
+    blanked = blank_stop_words(df, alnum_runs(F.col(text_col)), topic_stop_words(stop_words), "tokens")
+    return blanked.withColumn("tokens", F.array_compact("tokens"))
 
 
 def with_terms(df: DataFrame) -> DataFrame:

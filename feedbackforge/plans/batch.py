@@ -13,6 +13,7 @@ and reused for each choice of k (4 to 10).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,6 +25,7 @@ from ..operators import profile as P
 from ..operators import report as R
 from ..operators import terms as TM
 from ..operators import themes as T
+from ..operators.prompts import summarize_groups
 from ..operators.sentiment import enrich_reviews
 from ..sinks import files
 from ..sources.csv_reviews import first_existing, load_reviews
@@ -39,8 +41,12 @@ def ranked_summary(summary: DataFrame) -> DataFrame:
 
 def analyze_reviews(spark: SparkSession, inputs: list[str], sentiment_words: DataFrame, stop_words: DataFrame,
                     theme_keywords: DataFrame, theme_actions: DataFrame, out_dir: str, k: int = 6,
-                    as_of: dt.datetime | None = None) -> DataFrame:
-    """Run the whole batch analysis, write its outputs under ``out_dir``, return the ranked summary."""
+                    as_of: dt.datetime | None = None, complete: Callable[[str], str] | None = None) -> DataFrame:
+    """Run the whole batch analysis, write its outputs under ``out_dir``, return the ranked summary.
+
+    ``complete`` is an optional language model; its summary of all feedback is written too, or the error
+    if it fails.
+    """
     reviews = load_reviews(spark, inputs, as_of)
     input_columns = reviews.columns
     # A Parquet feed arrives reduced to one row per review_id, hash-partitioned by it,
@@ -49,8 +55,11 @@ def analyze_reviews(spark: SparkSession, inputs: list[str], sentiment_words: Dat
     from_feed = not first_existing(spark, inputs).rstrip("/").endswith(".csv")
     key = F.col("review_id") if from_feed else F.monotonically_increasing_id()
 
-    # Profile of the loaded table: one aggregate row.
-    profile = reviews.agg(
+    scored = enrich_reviews(reviews.withColumn("_key", key), sentiment_words, cleaner=clean_text)
+    scored = scored.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+
+    # Profile of the loaded table: one aggregate row, the rating histogram and the first rows.
+    profile = scored.agg(
         F.count(F.lit(1)).alias("review_count"),
         F.min("created_at").alias("first_date"),
         F.max("created_at").alias("last_date"),
@@ -59,9 +68,8 @@ def analyze_reviews(spark: SparkSession, inputs: list[str], sentiment_words: Dat
         F.avg(F.char_length(F.coalesce(F.col("review_text"), F.lit("nan")))).alias("avg_text_length"),
     )
     profile.write.mode("overwrite").json(f"{out_dir}/profile")
-
-    scored = enrich_reviews(reviews.withColumn("_key", key), sentiment_words, cleaner=clean_text)
-    scored = scored.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    P.rating_distribution(scored).write.mode("overwrite").json(f"{out_dir}/rating_distribution")
+    scored.select(*input_columns).limit(5).write.mode("overwrite").json(f"{out_dir}/preview")
 
     topic_inputs = TMOD.prepare(scored.select(F.col("_key").alias("review_id"), "text_clean"), stop_words)
     fitted = TMOD.fit_and_label(topic_inputs, theme_keywords, k=k, variant="batch")
@@ -88,6 +96,9 @@ def analyze_reviews(spark: SparkSession, inputs: list[str], sentiment_words: Dat
         T.recommend_actions(summary, theme_actions),
     )
     files.write_lines(report, f"{out_dir}/executive_summary")
+    if complete:
+        texts = scored.select(F.lit("all").alias("group"), F.col("_key").alias("id"), F.col("review_text").alias("text"))
+        summarize_groups(texts, complete).select("summary", "error").write.mode("overwrite").json(f"{out_dir}/model_summary")
     scored.unpersist()
     topic_inputs.matrix.unpersist()
     return ranked_summary(summary)
@@ -103,8 +114,8 @@ class ThemeExplorer:
 
     @classmethod
     def prepare(cls, reviews: DataFrame, sentiment_words: DataFrame, stop_words: DataFrame,
-                theme_keywords: DataFrame) -> "ThemeExplorer":
-        scored = enrich_reviews(reviews, sentiment_words).checkpoint(eager=True)
+                theme_keywords: DataFrame, cleaner=clean_text) -> "ThemeExplorer":
+        scored = enrich_reviews(reviews, sentiment_words, cleaner).checkpoint(eager=True)
         scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
         inputs = TMOD.prepare(scored.select("review_id", "text_clean"), stop_words)
         return cls(scored, inputs, theme_keywords)

@@ -21,6 +21,7 @@ from ..operators import topics as TP
 from ..operators import trends as TR
 from ..operators import vocabulary as VOC
 from ..operators.normalize import normalize_reviews as _normalize
+from ..operators.normalize import require_review_text
 from ..session import work_path
 from ..sinks import files as FILES
 from ..sinks.keyed_table import read_keyed_table, upsert_latest
@@ -53,7 +54,9 @@ def drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return _normalize(FeedbackTables(spark, folder).current())
+    t = FeedbackTables(spark, folder)
+    require_review_text(t.reviews)
+    return _normalize(t.current())
 
 
 def clean_review_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +114,10 @@ def label_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return FeedbackTables(spark, folder).scored_current().select(*SCORED_COLUMNS)
+    """Score the current reviews, write them as a CSV folder and return them."""
+    scored = FeedbackTables(spark, folder).scored_current().select(*SCORED_COLUMNS).checkpoint(eager=True)
+    FILES.write_csv(scored, work_path(spark, "scored_reviews"))
+    return scored
 
 
 def negative_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +181,10 @@ def worst_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def theme_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return T.theme_summary(FeedbackTables(spark, folder).themed_current())
+    """Summarise the themes, write the summary as one CSV file in theme order and return it."""
+    summary = T.theme_summary(FeedbackTables(spark, folder).themed_current()).checkpoint(eager=True)
+    FILES.write_csv(summary.orderBy("theme"), work_path(spark, "theme_summary"), single_file=True)
+    return summary
 
 
 def rank_themes(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,7 +206,7 @@ def recommend_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report_from_themed(themed: DataFrame, scored: DataFrame, theme_actions: DataFrame) -> DataFrame:
-    summary = T.theme_summary(themed)
+    summary = T.theme_summary(themed).checkpoint(eager=True)
     ranked = T.rank_themes(summary)
     return R.executive_summary(
         R.overall_sentiment(scored),
@@ -209,9 +218,13 @@ def _report_from_themed(themed: DataFrame, scored: DataFrame, theme_actions: Dat
 
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the report as one text file and return its lines."""
     t = FeedbackTables(spark, folder)
-    themed = t.themed_current()
-    return _report_from_themed(themed, themed, t.theme_actions)
+    # Only what the report needs, scored once for the totals and the themes.
+    themed = t.themed_current().select("review_id", "rating", "review_text", "sent_compound", "sentiment_label", "theme").checkpoint(eager=True)
+    report = _report_from_themed(themed, themed, t.theme_actions).checkpoint(eager=True)
+    FILES.write_lines(report, work_path(spark, "executive_summary"))
+    return report
 
 
 def theme_summary_by_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +317,7 @@ def _topic_inputs(spark: SparkSession, folder: str) -> tuple[FeedbackTables, TMO
 def seed_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The NNDSVDa starting H for six topics, with each topic's singular value."""
     t, inputs = _topic_inputs(spark, folder)
-    k = min(6, inputs.vocab_size)
+    k = min(6, inputs.vocab_size, inputs.reviews)
     seed = NMF.seed_topics(inputs.matrix, inputs.vocab_size, k, with_initial_loss=False)
     weights = TP.topic_weights(spark, seed.h, inputs.term_list)
     sv = spark.createDataFrame([(i, float(s)) for i, s in enumerate(seed.singular_values)], "topic_id int, singular_value double")
@@ -313,13 +326,13 @@ def seed_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_topics(spark: SparkSession, folder: str) -> DataFrame:
     t, inputs = _topic_inputs(spark, folder)
-    fit = NMF.fit_topics(inputs.matrix, inputs.vocab_size, min(6, inputs.vocab_size))
+    fit = NMF.fit_topics(inputs.matrix, inputs.vocab_size, min(6, inputs.vocab_size, inputs.reviews))
     return TP.topic_weights(spark, fit.h, inputs.term_list)
 
 
 def topic_terms(spark: SparkSession, folder: str) -> DataFrame:
     t, inputs = _topic_inputs(spark, folder)
-    fit = NMF.fit_topics(inputs.matrix, inputs.vocab_size, min(6, inputs.vocab_size))
+    fit = NMF.fit_topics(inputs.matrix, inputs.vocab_size, min(6, inputs.vocab_size, inputs.reviews))
     return TP.topic_terms(TP.topic_weights(spark, fit.h, inputs.term_list))
 
 

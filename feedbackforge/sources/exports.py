@@ -7,8 +7,8 @@ expressions, per file row, so files spread over the cluster like any rows:
 
 * a record is a maximal run of quoted sections and characters other than a
   quote or line break (blank lines hold no record);
-* a field starts the record or follows a comma, and is a quoted section or
-  a run of characters other than a comma.
+* a comma is put before the record; then every field follows a comma, and is a
+  quoted section or a run of characters other than a comma, maybe empty.
 
 Possessive quantifiers keep the Java regex engine linear and free of deep
 backtracking on long quoted texts. Columns bind by header name, never by
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.values import NULL_LIKE_STRINGS, number_or_null, parse_iso_timestamp
 
 RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 KNOWN_COLUMNS = ("review_id", "review_text", "rating", "created_at")
 MISSING_TEXT_COLUMN = "missing review_text"
 NO_RECORDS = "no records"
@@ -37,7 +37,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1), _unquote)
 
 
 def with_structure(files: DataFrame) -> DataFrame:

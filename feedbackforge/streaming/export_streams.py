@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import path_exists
 from ..sources.exports import EXPORT_ROW_COLUMNS, parse_export_rows, quarantine_export_files
 from .feed_streams import run_until_caught_up
 
@@ -24,9 +25,8 @@ def stream_ingest_exports(spark: SparkSession, stream: DataFrame, root: str) ->
         files.unpersist()
 
     run_until_caught_up(stream, handle, f"{root}/progress")
-    try:
-        return spark.read.parquet(rows_path).select(*EXPORT_ROW_COLUMNS)
-    except Exception:  # nothing landed yet
+    if not path_exists(spark, rows_path):  # nothing landed yet
         return spark.createDataFrame(
             [], "export_id bigint, record_no bigint, review_id bigint, review_text string, rating double, created_at timestamp_ntz"
         )
+    return spark.read.parquet(rows_path).select(*EXPORT_ROW_COLUMNS)

@@ -30,6 +30,7 @@ from ..functions.text import clean_text
 from ..operators.normalize import typed_reviews
 from ..operators.sentiment import enrich_reviews
 from ..operators.themes import with_keyword_theme
+from ..session import path_exists
 from ..sinks.keyed_table import read_keyed_table, upsert_with_changes
 from ..sources.feed import QUARANTINE_NULL_KEY
 from ..sources.tables import REVIEW_COLUMNS
@@ -72,20 +73,13 @@ class StreamPaths:
 
 
 def feed_stream(spark: SparkSession, folder: str, table: str = "reviews", files_per_batch: int | None = None) -> DataFrame:
-    """The feed folder's ``<table>.parquet`` files as a stream, oldest file first."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """The table ``<table>.parquet`` as a stream, one file or a folder of part files, oldest first."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def landing_stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files dropped into a landing folder, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    # A stream takes a plain path for a folder; a pattern may also match a single file.
+    return reader.parquet(path.removesuffix("t") + "[t]")
 
 
 def run_until_caught_up(stream: DataFrame, handler, progress: str) -> StreamingQuery:
@@ -143,22 +137,23 @@ def _scored(rows: DataFrame, lexicon: DataFrame, theme_keywords: DataFrame | Non
     return scored
 
 
-def _signed(changes: DataFrame, measures, lexicon: DataFrame, theme_keywords: DataFrame | None) -> DataFrame:
-    """Delta rows: each change's new row with +1 and its old row (if any) with -1."""
+def _signed(changes: DataFrame, measures, keys: tuple[str, ...], lexicon: DataFrame, theme_keywords: DataFrame | None) -> DataFrame:
+    """One delta row per group: each change's new row counts +1 and its old row (if any) -1."""
     new = _scored(changes.select("new.*"), lexicon, theme_keywords).withColumn("_sign", F.lit(1))
     old = _scored(changes.where(F.col("old").isNotNull()).select("old.*"), lexicon, theme_keywords).withColumn(
         "_sign", F.lit(-1)
     )
-    return measures(new.unionByName(old))
+    rows = measures(new.unionByName(old))
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
 
 
-def _delta_handler(paths: StreamPaths, measures, lexicon: DataFrame, theme_keywords: DataFrame | None,
+def _delta_handler(paths: StreamPaths, measures, keys: tuple[str, ...], lexicon: DataFrame, theme_keywords: DataFrame | None,
                    max_lateness_days: int | None = None, late_hours: int | None = None, after=None):
     merge = current_reviews_handler(paths, max_lateness_days, late_hours)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changes = merge(batch, batch_id)
-        _signed(changes, measures, lexicon, theme_keywords).write.mode("overwrite").parquet(paths.deltas(batch_id))
+        _signed(changes, measures, keys, lexicon, theme_keywords).write.mode("overwrite").parquet(paths.deltas(batch_id))
         if after is not None:
             after(batch.sparkSession, batch_id)
 
@@ -166,17 +161,16 @@ def _delta_handler(paths: StreamPaths, measures, lexicon: DataFrame, theme_keywo
 
 
 def _read_deltas(spark: SparkSession, paths: StreamPaths, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(paths.all_deltas).drop("batch")
-    except Exception:  # no batch has produced deltas yet
+    if not path_exists(spark, paths.all_deltas):  # no batch has arrived yet
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(paths.all_deltas).drop("batch")
 
 
 def _label_count(label: str) -> Column:
     return F.when(F.col("sentiment_label") == label, F.col("_sign")).otherwise(F.lit(0))
 
 
-DAILY_DELTA_SCHEMA = "product_id string, day date, reviews int, negative int, positive int"
+DAILY_DELTA_SCHEMA = "product_id string, day date, reviews bigint, negative bigint, positive bigint"
 
 
 def stream_sentiment_daily(spark: SparkSession, stream: DataFrame, root: str, lexicon: DataFrame,
@@ -193,7 +187,7 @@ def stream_sentiment_daily(spark: SparkSession, stream: DataFrame, root: str, le
             _label_count("positive").alias("positive"),
         )
 
-    handle = _delta_handler(paths, measures, lexicon, None, max_lateness_days=max_lateness_days)
+    handle = _delta_handler(paths, measures, ("product_id", "day"), lexicon, None, max_lateness_days=max_lateness_days)
     run_until_caught_up(stream, handle, paths.progress)
     deltas = _read_deltas(spark, paths, DAILY_DELTA_SCHEMA)
     return (
@@ -203,7 +197,7 @@ def stream_sentiment_daily(spark: SparkSession, stream: DataFrame, root: str, le
     )
 
 
-KPI_DELTA_SCHEMA = "theme string, n int, keyed int, rating_sum double, rating_n int, negative int, positive int"
+KPI_DELTA_SCHEMA = "theme string, n bigint, keyed bigint, rating_sum double, rating_n bigint, negative bigint, positive bigint"
 
 
 def stream_theme_kpis(spark: SparkSession, stream: DataFrame, root: str, lexicon: DataFrame,
@@ -223,7 +217,7 @@ def stream_theme_kpis(spark: SparkSession, stream: DataFrame, root: str, lexicon
             _label_count("positive").alias("positive"),
         )
 
-    handle = _delta_handler(paths, measures, lexicon, theme_keywords)
+    handle = _delta_handler(paths, measures, ("theme",), lexicon, theme_keywords)
     run_until_caught_up(stream, handle, paths.progress)
     totals = _read_deltas(spark, paths, KPI_DELTA_SCHEMA).groupBy("theme").agg(
         *[F.sum(c).alias(c) for c in ("n", "keyed", "rating_sum", "rating_n", "negative", "positive")]
@@ -237,7 +231,7 @@ def stream_theme_kpis(spark: SparkSession, stream: DataFrame, root: str, lexicon
     )
 
 
-ALERT_DELTA_SCHEMA = "theme string, hour timestamp_ntz, reviews int, negative int"
+ALERT_DELTA_SCHEMA = "theme string, hour timestamp_ntz, reviews bigint, negative bigint"
 
 
 def _hourly_totals(deltas: DataFrame) -> DataFrame:
@@ -272,7 +266,7 @@ def stream_theme_alerts(spark: SparkSession, stream: DataFrame, root: str, lexic
             "alerting", (F.col("reviews") >= min_reviews) & (F.col("neg_share") >= min_share)
         ).write.mode("overwrite").parquet(paths.alerts(batch_id))
 
-    handle = _delta_handler(paths, measures, lexicon, theme_keywords, late_hours=late_hours, after=emit)
+    handle = _delta_handler(paths, measures, ("theme", "hour"), lexicon, theme_keywords, late_hours=late_hours, after=emit)
     run_until_caught_up(stream, handle, paths.progress)
     totals = _hourly_totals(_read_deltas(spark, paths, ALERT_DELTA_SCHEMA))
     return totals.where((F.col("reviews") >= min_reviews) & (F.col("neg_share") >= min_share))

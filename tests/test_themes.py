@@ -67,7 +67,7 @@ def test_quick_wins_rules(spark):
 
 def test_report_matches_the_shipped_layout(spark):
     # 100 pre-labelled rows: Support 20 (4 negative, 14 positive), Other 80 (10 negative, 54 positive).
-    long_quote = "Size education would especially fill official oil. Sense reflect wrong government.\n" + "x" * 200
+    long_quote = "The new version forgets my settings each morning,\nand nobody at the help desk answers my letters. " + "x" * 100
     rows = []
     for i in range(20):
         label = "negative" if i < 4 else ("positive" if i < 18 else "neutral")
@@ -105,7 +105,7 @@ def test_recommendations_fall_back(spark):
 
 
 def test_keyword_theme_paths_agree(spark, small, odd):
-    """Inline expression, broadcast automaton and substring join give the same themes."""
+    """The inline expression and the substring join give the same themes."""
     import os
 
     from feedbackforge.functions.text import clean_text
@@ -121,10 +121,8 @@ def test_keyword_theme_paths_agree(spark, small, odd):
     df = texts[0].unionByName(texts[1]).unionByName(extra)
     for variant in ("batch", "interactive"):
         inline = T.with_keyword_theme(df, keywords, variant)
-        automaton = T.with_keyword_theme(df, keywords, variant, inline_limit=1)
-        joined = T.with_keyword_theme(df, keywords, variant, inline_limit=1, automaton_limit=1)
+        joined = T.with_keyword_theme(df, keywords, variant, inline_limit=1)
         want = inline.select("review_id", "text_clean", "theme", "hits")
-        for other in (automaton, joined):
-            got = other.select("review_id", "text_clean", "theme", "hits")
-            assert got.count() == want.count()
-            assert got.exceptAll(want).count() == 0
+        got = joined.select("review_id", "text_clean", "theme", "hits")
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0
