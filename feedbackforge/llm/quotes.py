@@ -1,7 +1,7 @@
 """Rebuild conversations from messages that quote one another, in column expressions only.
 
 Lines that start with one or more ">" are quoted; their number says how many writers ago the line was
-written. A quoted paragraph leads to the message that first wrote it, whatever line breaks, case and
+written. A quoted paragraph leads to the last message before that wrote it, whatever line breaks, case and
 punctuation the mail programs on the way have changed.
 """
 
@@ -47,45 +47,73 @@ def _passages(text: Column, least_words: int) -> Column:
     return F.array_distinct(F.filter(known, lambda x: x["words"] >= least_words))
 
 
+def _with_writers(passages: DataFrame) -> DataFrame:
+    """Quoted passages, each with the last earlier message that wrote it.
+
+    A passage that very many messages write is searched in parts. Where a part has no earlier writer, the
+    last one of the parts before counts.
+    """
+    place = F.struct("sent_at", "message_id")
+    writer = F.when(F.col("level") == 0, place)
+    parted = stored(passages.repartitionByRange("hash", "sent_at", "message_id").withColumn("part", F.spark_partition_id()), "passage-parts")
+    # A message's own words come after what it quotes, so that it never quotes itself.
+    inside = Window.partitionBy("hash", "part").orderBy("sent_at", "message_id", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = parted.groupBy("hash", "part").agg(F.max(writer).alias("last"))
+    # Only a passage that crosses the border of two parts is left: one row for each part at most.
+    carried = ends.select("hash", "part", F.max("last").over(before).alias("carried")).where("carried is not null")
+    return (
+        parted.withColumn("near", F.last(writer, ignorenulls=True).over(inside))
+        .where("level > 0")
+        .join(F.broadcast(carried), ["hash", "part"], "left")
+        .withColumn("writer", F.coalesce("near", "carried"))
+        .where("writer is not null")
+    )
+
+
 def find_parents(messages: DataFrame, least_words: int = 4) -> DataFrame:
     """The message that each message replies to, for those that quote an earlier one.
 
-    A paragraph belongs to the first message that wrote it, by sent_at and message_id. The parent is the
-    one with the most quoted words at the outermost level that leads to an earlier message.
+    A paragraph belongs to the last message before that wrote it, by sent_at and message_id; of rows that
+    share a message_id, the first sent_at counts. The parent is the one with the most quoted words at the
+    outermost level that leads to an earlier message.
     """
-    parsed = messages.where("message_id is not null").select("message_id", "sent_at", _lines(F.col("text")).alias("lines"))
+    named = messages.where("message_id is not null")
+    parsed = named.select("message_id", _lines(F.col("text")).alias("lines"))
     levels = F.array_distinct(F.transform("lines", lambda line: line["level"]))
     passages = (
-        parsed.select("message_id", "sent_at", "lines", F.explode(levels).alias("level"))
-        .select("message_id", "sent_at", "level", F.explode(_passages(_written(F.col("lines"), F.col("level")), least_words)).alias("passage"))
-        .select("message_id", "sent_at", "level", "passage.*")
+        parsed.select("message_id", "lines", F.explode(levels).alias("level"))
+        .select("message_id", "level", F.explode(_passages(_written(F.col("lines"), F.col("level")), least_words)).alias("passage"))
+        .select("message_id", "level", "passage.*")
+        .join(named.groupBy("message_id").agg(F.min("sent_at").alias("sent_at")), "message_id")
     )
-    passages = stored(passages, "passages")
-    place = F.struct("sent_at", "message_id")
-    writers = passages.where("level = 0").groupBy("hash").agg(F.min(place).alias("writer"))
-    quoted = passages.where("level > 0").join(writers, "hash").where(F.col("writer") < place)
+    quoted = _with_writers(stored(passages, "passages"))
     votes = quoted.groupBy("message_id", "level", "writer").agg(F.sum("words").alias("words"))
-    best = F.min(F.struct("level", (-F.col("words")).alias("fewer"), "writer"))
+    best = F.max(F.struct((-F.col("level")).alias("outermost"), "words", "writer"))
     return votes.groupBy("message_id").agg(best["writer"]["message_id"].alias("parent_id"))
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
     """First message of each reply's conversation, and the number of replies on the way from it.
 
-    Every round doubles the distance that is covered, so long threads take few rounds.
+    Every round doubles the distance that is covered, so long threads take few rounds. Replies that have
+    found their first message take no part in later rounds.
     """
-    found = stored(parents.select("message_id", "parent_id", F.col("parent_id").alias("root_id"), F.lit(1).alias("depth")), "roots")
+    open_replies = stored(parents.select("message_id", "parent_id", F.col("parent_id").alias("root_id"), F.lit(1).alias("depth")), "roots")
+    done = open_replies.limit(0)
     while True:
-        above = found.select(F.col("message_id").alias("root_id"), F.col("root_id").alias("next_id"), F.col("depth").alias("more"))
+        above = open_replies.unionByName(done).select(F.col("message_id").alias("root_id"), F.col("root_id").alias("next_id"), F.col("depth").alias("more"))
         found = stored(
-            found.join(above, "root_id", "left").select(
+            open_replies.join(above, "root_id", "left").select(
                 "message_id", "parent_id", F.coalesce("next_id", "root_id").alias("root_id"),
                 (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next_id").isNotNull().alias("moved"),
             ),
             "roots",
         )
-        if not found.where("moved").limit(1).count():
-            return found.drop("moved")
+        done = done.unionByName(found.where("not moved").drop("moved"))
+        open_replies = found.where("moved").drop("moved")
+        if open_replies.isEmpty():
+            return done
 
 
 def link_quotes(messages: DataFrame, least_words: int = 4) -> DataFrame:

@@ -40,5 +40,19 @@ def test_long_thread(spark):
     assert sorted((x.conversation_id, x.position, x.message_id, x.depth, x.text) for x in found) == [(0, n, n, n, text) for n, text in enumerate(said)]
 
 
+def test_common_openings_keep_conversations_apart(spark):
+    opening = "Hello, I have a question about my order."
+    rows = [(10 * n + turn, text) for n in range(30) for turn, text in enumerate([opening, f"> {opening}\nWhich order is it?"])]
+    found = link_quotes(spark.createDataFrame(rows, "message_id int, text string").selectExpr("*", "message_id as sent_at")).collect()
+    assert {(x.message_id, x.conversation_id) for x in found} == {(10 * n + turn, 10 * n) for n in range(30) for turn in (0, 1)}
+
+
+def test_repeated_ids_make_no_circle(spark):
+    one, two = "the first message says this", "the second message says that"
+    rows = [(1, 1, one), (2, 2, f"> {one}\n{two}"), (1, 3, f"> {two}\n{one}"), (2, 4, f"> {two}\nonce more")]
+    found = link_quotes(spark.createDataFrame(rows, "message_id int, sent_at int, text string")).collect()
+    assert len(found) == 4 and {x.conversation_id for x in found} == {1}
+
+
 def test_empty_table(spark):
     assert link_quotes(spark.createDataFrame([], "message_id int, sent_at int, text string")).count() == 0
