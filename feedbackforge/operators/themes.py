@@ -47,6 +47,18 @@ def best_theme_expr(text: Column, rows) -> Column:
     )
 
 
+def substrings(text: Column, hints: DataFrame) -> Column:
+    """Distinct substrings of a text that are as long as some keyword of the hints."""
+    lengths = sorted(r["n"] for r in hints.select(F.length("keyword").alias("n")).distinct().collect() if r["n"])
+    text = F.coalesce(text, F.lit(""))
+
+    def pieces_of(n: int) -> Column:
+        every_start = F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, n))
+        return F.when(F.length(text) >= n, every_start).otherwise(F.array().cast("array<string>"))
+
+    return F.array_distinct(F.flatten(F.array(*map(pieces_of, lengths)))) if lengths else F.array().cast("array<string>")
+
+
 def _joined_themes(df: DataFrame, text_col: str, hints: DataFrame) -> DataFrame:
     """Keyword themes for a hint table of any size, as a distributed substring join.
 
@@ -56,14 +68,7 @@ def _joined_themes(df: DataFrame, text_col: str, hints: DataFrame) -> DataFrame:
     winner is picked by the same (hits, -priority, theme) order as the other paths.
     """
     keyed = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    lengths = sorted(r["n"] for r in hints.select(F.length("keyword").alias("n")).distinct().collect() if r["n"])
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    def pieces_of(n: int) -> Column:
-        every_start = F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, n))
-        return F.when(F.length(text) >= n, every_start).otherwise(F.array().cast("array<string>"))
-
-    starts = [pieces_of(n) for n in lengths]
-    pieces = F.array_distinct(F.flatten(F.array(*starts))) if starts else F.array().cast("array<string>")
+    pieces = substrings(F.col(text_col), hints)
     priorities = hints.groupBy("theme").agg(F.min("priority").alias("priority"))
     found = (
         keyed.select("_row", F.explode(pieces).alias("keyword"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, clean_text_loose
+from ..operators import gaps as GAPS
 from ..operators import profile as P
 from ..operators import report as R
 from ..operators import themes as T
@@ -274,6 +275,33 @@ def approx_top_negative_terms(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def emerging_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    return GAPS.emerging_complaints(_negative_texts(t, ("created_at",)), cloud_stop_words(t.stop_words))
+
+
+# ---------------------------------------------------------------- gaps in the hint and lexicon tables
+
+def theme_keyword_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    return GAPS.theme_keyword_coverage(t.cleaned_current(), t.theme_keywords)
+
+
+def suggest_theme_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    return GAPS.suggest_theme_keywords(t.cleaned_current(), t.stop_words, t.theme_keywords)
+
+
+def suggest_sentiment_words(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    return GAPS.suggest_sentiment_words(t.cleaned_current(), t.sentiment_words, t.stop_words)
+
+
+def compare_batch_and_interactive(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    return GAPS.compare_batch_and_interactive(t.typed_current(), t.sentiment_words, t.theme_keywords)
+
+
 # ---------------------------------------------------------------- vocabulary and TF-IDF
 
 def tokenize_reviews(spark: SparkSession, folder: str) -> DataFrame:
