@@ -23,9 +23,9 @@ def keep_varied_documents(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares at least 90% of its 3-word shingles."""
+    """Keep one document of each group that shares at least 80% of its 5-word shingles."""
     ship_package(spark)
-    return similar_documents.drop_similar_documents(docs, width=3, percent=90)
+    return similar_documents.drop_similar_documents(docs, width=5, percent=80)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
