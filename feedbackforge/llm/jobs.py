@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedbackforge.llm import decontamination, masked_model, passage_dedup, repetition, shards, similar_documents, source_mix, string_dedup, token_files
+from feedbackforge.llm import decontamination, filter_audit, masked_model, passage_dedup, repetition, shards, similar_documents, source_divergence, source_mix, string_dedup, token_files
 from feedbackforge.llm.tables import documents, read_table
 from feedbackforge.session import work_path
 
@@ -78,3 +78,13 @@ def score_by_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """How well each document's words can be told from the words around them."""
     scored = masked_model.score_by_neighbours(documents(spark, folder))
     return scored.select("document.doc_id", "n_words", "log_likelihood", "mean_log_likelihood")
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other in their words, and what sets each apart."""
+    return source_divergence.source_divergence(documents(spark, folder))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove at each step of every order, by language."""
+    return filter_audit.audit_filters(documents(spark, folder), read_table(spark, folder, "labels"))
