@@ -17,6 +17,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from ..operators import profile as P
 from ..operators import report as R
 from ..operators import terms as TM
 from ..operators import themes as T
-from ..operators.prompts import summarize_groups
+from ..operators.prompts import pack_prompts, summarize_groups
 from ..operators.sentiment import enrich_reviews
 from ..sinks import files
 from ..sources.csv_reviews import first_existing, load_reviews
@@ -41,11 +42,12 @@ def ranked_summary(summary: DataFrame) -> DataFrame:
 
 def analyze_reviews(spark: SparkSession, inputs: list[str], sentiment_words: DataFrame, stop_words: DataFrame,
                     theme_keywords: DataFrame, theme_actions: DataFrame, out_dir: str, k: int = 6,
-                    as_of: dt.datetime | None = None, complete: Callable[[str], str] | None = None) -> DataFrame:
+                    as_of: dt.datetime | None = None, complete: Callable[[str], str] | None = None,
+                    prepare_requests: bool = False) -> DataFrame:
     """Run the whole batch analysis, write its outputs under ``out_dir``, return the ranked summary.
 
     ``complete`` is an optional language model; its summary of all feedback is written too, or the error
-    if it fails.
+    if it fails. ``prepare_requests`` writes the requests for a model even when none is given.
     """
     reviews = load_reviews(spark, inputs, as_of)
     input_columns = reviews.columns
@@ -58,18 +60,24 @@ def analyze_reviews(spark: SparkSession, inputs: list[str], sentiment_words: Dat
     scored = enrich_reviews(reviews.withColumn("_key", key), sentiment_words, cleaner=clean_text)
     scored = scored.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
-    # Profile of the loaded table: one aggregate row, the rating histogram and the first rows.
-    profile = scored.agg(
-        F.count(F.lit(1)).alias("review_count"),
-        F.min("created_at").alias("first_date"),
-        F.max("created_at").alias("last_date"),
-        F.count_if(F.col("rating") >= 4).alias("high_ratings"),
-        F.count_if(F.col("rating") <= 2).alias("low_ratings"),
-        F.avg(F.char_length(F.coalesce(F.col("review_text"), F.lit("nan")))).alias("avg_text_length"),
-    )
+    # A feed is profiled as it arrived, with all versions and repeats; a CSV as it was loaded.
+    if from_feed:
+        feed = spark.read.parquet(first_existing(spark, inputs))
+        profile, preview = P.profile_reviews(feed), P.preview_reviews(feed)
+    else:
+        feed = scored
+        profile = scored.agg(
+            F.count(F.lit(1)).alias("review_count"),
+            F.min("created_at").alias("first_date"),
+            F.max("created_at").alias("last_date"),
+            F.count_if(F.col("rating") >= 4).alias("high_ratings"),
+            F.count_if(F.col("rating") <= 2).alias("low_ratings"),
+            F.avg(F.char_length(F.coalesce(F.col("review_text"), F.lit("nan")))).alias("avg_text_length"),
+        )
+        preview = scored.select(*input_columns).limit(5)
     profile.write.mode("overwrite").json(f"{out_dir}/profile")
-    P.rating_distribution(scored).write.mode("overwrite").json(f"{out_dir}/rating_distribution")
-    scored.select(*input_columns).limit(5).write.mode("overwrite").json(f"{out_dir}/preview")
+    P.rating_distribution(feed).write.mode("overwrite").json(f"{out_dir}/rating_distribution")
+    preview.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out_dir}/preview")
 
     topic_inputs = TMOD.prepare(scored.select(F.col("_key").alias("review_id"), "text_clean"), stop_words)
     fitted = TMOD.fit_and_label(topic_inputs, theme_keywords, k=k, variant="batch")
@@ -89,6 +97,7 @@ def analyze_reviews(spark: SparkSession, inputs: list[str], sentiment_words: Dat
     negatives = enriched.where(F.col("sentiment_label") == "negative").select("text_clean")
     complaint = TM.negative_terms(TM.content_words(negatives, cloud_stop_words(stop_words)))
     complaint.write.mode("overwrite").parquet(f"{out_dir}/negative_terms")
+    negatives.agg(F.count(F.lit(1)).alias("reviews")).write.mode("overwrite").json(f"{out_dir}/negative_terms_reviews")
 
     ranked = T.rank_themes(summary)
     report = R.executive_summary(
@@ -96,9 +105,15 @@ def analyze_reviews(spark: SparkSession, inputs: list[str], sentiment_words: Dat
         T.recommend_actions(summary, theme_actions),
     )
     files.write_lines(report, f"{out_dir}/executive_summary")
+    texts = scored.select(F.lit("all").alias("group"), F.col("_key").alias("id"), F.col("review_text").alias("text"))
+    if prepare_requests:
+        pack_prompts(texts).select("batch_id", "review_ids", "chars", "prompt").write.mode("overwrite").parquet(f"{out_dir}/model_requests")
     if complete:
-        texts = scored.select(F.lit("all").alias("group"), F.col("_key").alias("id"), F.col("review_text").alias("text"))
-        summarize_groups(texts, complete).select("summary", "error").write.mode("overwrite").json(f"{out_dir}/model_summary")
+        try:
+            summarize_groups(texts, complete).select("summary", "error").write.mode("overwrite").json(f"{out_dir}/model_summary")
+        except PySparkException as failure:  # a model that executors can't even load; all other outputs are written
+            failed = spark.createDataFrame([(None, str(failure))], "summary string, error string")
+            failed.write.mode("overwrite").json(f"{out_dir}/model_summary")
     scored.unpersist()
     topic_inputs.matrix.unpersist()
     return ranked_summary(summary)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, clean_text_loose
 from ..operators import gaps as GAPS
+from ..operators import languages as LANG
 from ..operators import profile as P
 from ..operators import report as R
 from ..operators import themes as T
@@ -31,8 +32,11 @@ from ..sources import feed as FEED
 from ..sources.tables import cloud_stop_words
 from ..streaming import export_streams as EXPORT_STREAMS
 from ..streaming import feed_streams as STREAMS
+from . import audit as AUDIT
 from . import batch as BATCH
+from . import saved_topics as SAVED
 from . import topic_model as TMOD
+from . import uploads as UPLOADS
 from .inputs import FeedbackTables
 
 SCORED_COLUMNS = ("review_id", "created_at", "rating", "review_text", "text_clean", "sent_compound", "sentiment_label")
@@ -47,7 +51,7 @@ def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
     quarantine = work_path(spark, "current_reviews_quarantine")
     FEED.keyless_rows(t.reviews).write.mode("overwrite").parquet(quarantine)
     upsert_latest(spark, table, t.reviews)
-    return read_keyed_table(spark, table)
+    return read_keyed_table(spark, table, like=t.reviews)
 
 
 def drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +162,13 @@ def approx_distinct_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return TR.approx_distinct_reviews(FeedbackTables(spark, folder).reviews)
 
 
+def review_language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Scripts and languages of the current reviews of each source and of the reviews of other markets."""
+    t = FeedbackTables(spark, folder)
+    feeds = [t.current().withColumn("feed", F.col("source")), t.table("market_reviews").withColumn("feed", F.col("market"))]
+    return LANG.language_mix(feeds, t.table("language_words"))
+
+
 # ---------------------------------------------------------------- keyword themes
 
 def keyword_theme_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,8 +356,8 @@ def _topic_inputs(spark: SparkSession, folder: str) -> tuple[FeedbackTables, TMO
 def seed_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The NNDSVDa starting H for six topics, with each topic's singular value."""
     t, inputs = _topic_inputs(spark, folder)
-    k = min(6, inputs.vocab_size, inputs.reviews)
-    seed = NMF.seed_topics(inputs.matrix, inputs.vocab_size, k, with_initial_loss=False)
+    seed = NMF.seed_topics(inputs.matrix, inputs.vocab_size, inputs.topic_count(6), with_initial_loss=False)
+    inputs.release()
     weights = TP.topic_weights(spark, seed.h, inputs.term_list)
     sv = spark.createDataFrame([(i, float(s)) for i, s in enumerate(seed.singular_values)], "topic_id int, singular_value double")
     return weights.join(F.broadcast(sv), "topic_id")
@@ -354,19 +365,40 @@ def seed_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_topics(spark: SparkSession, folder: str) -> DataFrame:
     t, inputs = _topic_inputs(spark, folder)
-    fit = NMF.fit_topics(inputs.matrix, inputs.vocab_size, min(6, inputs.vocab_size, inputs.reviews))
+    fit = NMF.fit_topics(inputs.matrix, inputs.vocab_size, inputs.topic_count(6))
+    inputs.release()
     return TP.topic_weights(spark, fit.h, inputs.term_list)
 
 
 def topic_terms(spark: SparkSession, folder: str) -> DataFrame:
-    t, inputs = _topic_inputs(spark, folder)
-    fit = NMF.fit_topics(inputs.matrix, inputs.vocab_size, min(6, inputs.vocab_size, inputs.reviews))
-    return TP.topic_terms(TP.topic_weights(spark, fit.h, inputs.term_list))
+    return TP.topic_terms(fit_topics(spark, folder))
 
 
 def assign_review_topics(spark: SparkSession, folder: str) -> DataFrame:
     t, inputs = _topic_inputs(spark, folder)
-    return TMOD.fit_and_label(inputs, t.theme_keywords, k=6, variant="batch").assignments
+    assignments = TMOD.fit_and_label(inputs, t.theme_keywords, k=6, variant="batch").assignments.checkpoint(eager=True)
+    inputs.release()
+    return assignments
+
+
+def assign_new_reviews(spark: SparkSession, folder: str, cutoff: str = "2024-07-01 00:00:00", k: int = 6) -> DataFrame:
+    """Fit and save topics on the reviews that arrived before ``cutoff``, and give the later ones theirs."""
+    t = FeedbackTables(spark, folder)
+    model = work_path(spark, "topic_model")
+    reviews = t.cleaned_current().select("review_id", "text_clean", (F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")).alias("known"))
+    reviews = reviews.checkpoint(eager=True)
+    inputs = TMOD.prepare(reviews.where("known"), t.stop_words)
+    SAVED.save_topic_model(inputs, TMOD.fit_and_label(inputs, t.theme_keywords, k=k, variant="batch"), t.stop_words, model)
+    inputs.release()
+    return SAVED.assign_topics(reviews.where("not known"), model)
+
+
+def topic_stability(spark: SparkSession, folder: str, k: int = 6, seeds: tuple[int, ...] = (42, 43, 44, 45, 46)) -> DataFrame:
+    """How well the reviews' topics agree between fits that start from different random factors."""
+    t, inputs = _topic_inputs(spark, folder)
+    rows = TMOD.agreement_of_seeds(inputs, k, list(seeds))
+    inputs.release()
+    return spark.createDataFrame(rows, "seed_a int, seed_b int, reviews bigint, agreement double")
 
 
 def label_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,21 +414,30 @@ def label_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit quality and themes found for every k from 4 to 10, from one shared seed."""
+    """Fit quality and themes found for every k from 4 to 10, fitted side by side from one shared seed."""
     t, inputs = _topic_inputs(spark, folder)
-    seed = TMOD.largest_seed(inputs, 10)
-    rows = []
-    for k in range(4, 11):
-        fitted = TMOD.fit_and_label(inputs, t.theme_keywords, k=k, variant="interactive", seed=seed)
-        themes, top_theme = TMOD.themes_found(fitted)
-        rows.append((k, float(fitted.fit.loss), TMOD.relative_loss(fitted.fit), int(themes), top_theme))
+    counts = list(range(4, 11))
+    fits = TMOD.fit_topic_counts(inputs, counts)
+    found = TMOD.themes_of_fits(inputs, fits, t.theme_keywords, "interactive")
+    inputs.release()
+    rows = [(k, float(fit.loss), TMOD.relative_loss(fit), *themes) for k, fit, themes in zip(counts, fits, found)]
     return spark.createDataFrame(rows, "k int, loss double, relative_loss double, themes int, top_theme string")
 
 
 def explore_themes(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     t = FeedbackTables(spark, folder)
     explorer = BATCH.ThemeExplorer.prepare(t.typed_current(), t.sentiment_words, t.stop_words, t.theme_keywords)
-    return explorer.explore(k)
+    explored = explorer.explore(k).checkpoint(eager=True)
+    explorer.close()
+    return explored
+
+
+def explore_uploads(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    """Explore each partner file on its own; files that can't be read are written to a list of errors."""
+    t = FeedbackTables(spark, folder)
+    EXPORTS.quarantine_export_files(t.review_exports).write.parquet(work_path(spark, "explore_uploads_errors"))
+    rows = EXPORTS.parse_export_rows(t.review_exports).select("export_id", "record_no", "review_text")
+    return UPLOADS.explore_files(rows, t.sentiment_words, t.stop_words, t.theme_keywords, k)
 
 
 def analyze_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,6 +450,17 @@ def analyze_reviews(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def audit_batch_run(spark: SparkSession, folder: str, complete=None) -> DataFrame:
+    """The batch run with requests for an optional model, and the reviews that each output accounts for."""
+    t = FeedbackTables(spark, folder)
+    out_dir = work_path(spark, "audited_analysis")
+    BATCH.analyze_reviews(
+        spark, [f"{folder.rstrip('/')}/reviews.parquet"], t.sentiment_words, t.stop_words, t.theme_keywords, t.theme_actions, out_dir,
+        complete=complete, prepare_requests=True,
+    )
+    return AUDIT.output_totals(spark, out_dir)
+
+
 def write_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the scored reviews as CSV and return what a reader gets back, as strings."""
     path = work_path(spark, "enriched_csv")

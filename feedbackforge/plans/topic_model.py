@@ -33,6 +33,14 @@ class TopicInputs:
     def vocab_size(self) -> int:
         return len(self.term_list)
 
+    def topic_count(self, k: int) -> int:
+        """Topics that a model asked for k can have."""
+        return min(k, self.vocab_size, self.reviews)
+
+    def release(self) -> None:
+        """Free what is cached for the model passes."""
+        self.matrix.unpersist()
+
 
 def review_terms(cleaned: DataFrame, stop_words: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(review_id, keep..., tokens, terms) for every review."""
@@ -66,15 +74,17 @@ class FittedTopics:
 
 
 def fit_and_label(inputs: TopicInputs, theme_keywords: DataFrame, k: int = 6, variant: str = "batch",
-                  max_iter: int = 400, tol: float = 1e-4, seed: nmf.Seed | None = None) -> FittedTopics:
-    """Fit k topics, name them by the hint keywords of ``variant``, and give each review its topic."""
-    if inputs.vocab_size == 0:
-        raise ValueError("no review has a vocabulary term; nothing to factorise")
-    k_eff = min(k, inputs.vocab_size, max(inputs.reviews, 1))
-    if seed is not None:
-        seed = nmf.Seed(h=seed.h[:k_eff], singular_values=seed.singular_values[:k_eff], mean=seed.mean,
-                        norm_x2=seed.norm_x2, rows=seed.rows, initial_loss=None)
-    fit = nmf.fit_topics(inputs.matrix, inputs.vocab_size, k_eff, max_iter=max_iter, tol=tol, start=seed)
+                  max_iter: int = 400, tol: float = 1e-4) -> FittedTopics:
+    """Fit k topics, name them by the hint keywords of ``variant``, and give each review its topic.
+
+    Without any term there are no topics: every review gets number 0 and the theme 'Other'.
+    """
+    fit = nmf.fit_topics(inputs.matrix, inputs.vocab_size, inputs.topic_count(k), max_iter=max_iter, tol=tol)
+    return label_fit(inputs, fit, theme_keywords, variant)
+
+
+def label_fit(inputs: TopicInputs, fit: nmf.TopicFit, theme_keywords: DataFrame, variant: str = "batch") -> FittedTopics:
+    """Name the topics of a fitted model and give each review its topic."""
     spark = inputs.matrix.sparkSession
     weights = TP.topic_weights(spark, fit.h, inputs.term_list)
     terms = TP.topic_terms(weights)
@@ -83,10 +93,11 @@ def fit_and_label(inputs: TopicInputs, theme_keywords: DataFrame, k: int = 6, va
     return FittedTopics(fit, weights, terms, labels, assignments)
 
 
-def largest_seed(inputs: TopicInputs, k_max: int, seed: int = 42) -> nmf.Seed:
-    """One NNDSVDa seed for the largest k; its first rows seed every smaller k."""
-    k_eff = min(k_max, inputs.vocab_size, max(inputs.reviews, 1))
-    return nmf.seed_topics(inputs.matrix, inputs.vocab_size, k_eff, seed, with_initial_loss=False)
+def fit_topic_counts(inputs: TopicInputs, counts: list[int], seed: int = 42) -> list[nmf.TopicFit]:
+    """A model for each number of topics, fitted side by side from the first rows of one shared seed."""
+    largest = nmf.seed_topics(inputs.matrix, inputs.vocab_size, inputs.topic_count(max(counts)), seed, with_initial_loss=False)
+    starts = [nmf.Seed(largest.h[:k], largest.singular_values[:k], largest.mean, largest.norm_x2, largest.rows) for k in counts]
+    return nmf.fit_side_by_side(inputs.matrix, inputs.vocab_size, starts)
 
 
 def relative_loss(fit: nmf.TopicFit) -> float:
@@ -94,11 +105,40 @@ def relative_loss(fit: nmf.TopicFit) -> float:
     return float(np.clip(fit.loss / half_norm, 0.0, 1.0)) if half_norm > 0 else 0.0
 
 
-def themes_found(fitted: FittedTopics) -> tuple[int, str]:
-    """Distinct theme labels among the topics, and the theme holding most reviews (ties by name)."""
-    themes = fitted.labels.select("theme").distinct().count()
-    top = (
-        fitted.assignments.groupBy("theme").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("theme")).first()
-    )
-    return themes, (top["theme"] if top else "Other")
+def themes_of_fits(inputs: TopicInputs, fits: list[nmf.TopicFit], theme_keywords: DataFrame, variant: str) -> list[tuple[int, str]]:
+    """For each model the number of themes that its topics get, and the theme of most reviews (ties by name).
+
+    All reviews get their topics in one pass. Without topics every review is 'Other'.
+    """
+    spark = inputs.matrix.sparkSession
+    topics = nmf.topics_by_model(inputs.matrix, [fit.h for fit in fits])
+    counted = topics.select(F.posexplode("topics").alias("model", "topic_id")).groupBy("model", "topic_id").agg(F.count(F.lit(1)).alias("n"))
+    # One row for each topic of each model.
+    reviews = {(r["model"], r["topic_id"]): r["n"] for r in counted.collect()}
+    terms = [TP.topic_terms(TP.topic_weights(spark, fit.h, inputs.term_list)).withColumn("model", F.lit(i)) for i, fit in enumerate(fits)]
+    every = terms[0]
+    for more in terms[1:]:
+        every = every.unionByName(more)
+    labels = {(r["model"], r["topic_id"]): r["theme"] for r in TP.label_topics(every, theme_keywords, variant).collect()}
+    found = []
+    for i, fit in enumerate(fits):
+        named = [labels.get((i, topic), TP.OTHER) for topic in range(max(len(fit.h), 1))]
+        size: dict[str, int] = {}
+        for topic, theme in enumerate(named):
+            size[theme] = size.get(theme, 0) + reviews.get((i, topic), 0)
+        found.append((len(size), min(size, key=lambda theme: (-size[theme], theme))))
+    return found
+
+
+def agreement_of_seeds(inputs: TopicInputs, k: int, seeds: list[int]) -> list[tuple[int, int, int, float]]:
+    """(seed, later seed, reviews, adjusted Rand index) of the reviews' topics, for reviews that have a term."""
+    starts = nmf.random_starts(inputs.matrix, inputs.vocab_size, inputs.topic_count(k), seeds)
+    fits = nmf.fit_side_by_side(inputs.matrix, inputs.vocab_size, starts)
+    topics = nmf.topics_by_model(inputs.matrix.where(F.size("term_ids") > 0), [fit.h for fit in fits])
+    pairs = [(a, b) for b in range(len(seeds)) for a in range(b)]
+    both = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col("topics")[a].alias("x"), F.col("topics")[b].alias("y")) for a, b in pairs])
+    tables = {pair: np.zeros((k, k), dtype=np.int64) for pair in pairs}
+    # At most k x k cells for each pair of seeds.
+    for r in topics.select(F.explode(both).alias("p")).groupBy("p.a", "p.b", "p.x", "p.y").agg(F.count(F.lit(1)).alias("n")).collect():
+        tables[r["a"], r["b"]][r["x"], r["y"]] = r["n"]
+    return [(seeds[a], seeds[b], int(tables[a, b].sum()), float(TP.adjusted_rand(tables[a, b]))) for a, b in sorted(pairs)]

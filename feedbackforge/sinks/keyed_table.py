@@ -30,8 +30,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return is_committed(spark, path)
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+def read_keyed_table(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
+    """The table's rows; ``like`` has its columns, for a table that may have no rows yet."""
+    if like is None:
+        return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    return spark.read.schema(like.schema).parquet(path)
 
 
 def upsert_latest(
@@ -47,7 +50,7 @@ def upsert_latest(
     incoming = latest_versions(batch, key, order).withColumn(BUCKET_COLUMN, _bucket(key, buckets))
     if table_exists(spark, table_path):
         touched = incoming.select(BUCKET_COLUMN).distinct()
-        stored = spark.read.parquet(table_path).join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
+        stored = spark.read.schema(incoming.schema).parquet(table_path).join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
         merged = latest_versions(stored.select(*columns).unionByName(incoming.drop(BUCKET_COLUMN)), key, order)
         merged = merged.withColumn(BUCKET_COLUMN, _bucket(key, buckets))
         # Reliable checkpoint: cuts the plan's dependence on table_path, which
@@ -88,7 +91,7 @@ def upsert_with_changes(
         if table_exists(spark, table_path):
             touched = incoming.select(_bucket(key, buckets).alias(BUCKET_COLUMN)).distinct()
             stored = (
-                spark.read.parquet(table_path)
+                spark.read.schema(incoming.withColumn(BUCKET_COLUMN, _bucket(key, buckets)).schema).parquet(table_path)
                 .join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
                 .select(*columns)
                 .join(incoming.select(key), key, "left_semi")

@@ -127,7 +127,7 @@ def stream_current_reviews(spark: SparkSession, stream: DataFrame, root: str) ->
     paths = StreamPaths(root)
     handle = current_reviews_handler(paths)
     run_until_caught_up(stream, lambda b, i: handle(b, i), paths.progress)
-    return read_keyed_table(spark, paths.current)
+    return read_keyed_table(spark, paths.current, like=stream)
 
 
 def _scored(rows: DataFrame, lexicon: DataFrame, theme_keywords: DataFrame | None = None) -> DataFrame:
