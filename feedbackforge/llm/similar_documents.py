@@ -2,23 +2,24 @@
 
 1. Every document becomes a set of n-gram hashes in one global order, with a few signatures such that
    similar sets have one in common. Equal sets count as one from here on.
-2. Sets that share no signature with another are done. The others meet in blocks, where a prefix tree
-   of the block's sets is joined with itself (see set_trie).
-3. First every set meets the smallest partner that its signatures lead to. This links large groups of
+2. Sets that share no signature with another are done. So are those whose short rows of bits differ too
+   much from those of all sets that they share a signature with (see set_bits).
+3. The others meet in blocks, where a prefix tree of the block's sets is joined with itself (see set_trie).
+4. First every set meets the smallest partner that its signatures lead to. This links large groups of
    near copies without comparing all with all. Only sets that still share signatures with sets of
    other groups meet once more.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedbackforge.llm import set_trie, texts
+from feedbackforge.llm import set_bits, set_trie, texts
 from feedbackforge.llm.components import smallest_linked, smallest_reachable
 from feedbackforge.llm.tables import if_small, row_key, stored
 
@@ -47,13 +48,16 @@ def ngram_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.concatenate([[0], np.cumsum(np.bincount(own[new], minlength=len(words)))])
 
 
-def _compare_blocks(rows: pa.Table, percent: int) -> pa.RecordBatch:
+def _block_numbers(rows: pa.Table) -> np.ndarray:
+    return np.unique(np.stack([rows.column(x).to_numpy() for x in ("meeting", "part")]), axis=1, return_inverse=True)[1].ravel()
+
+
+def _linked_sets(rows: pa.Table, percent: int) -> pa.RecordBatch:
     """Links between the sets of some whole blocks: each set with the smallest that it is linked to."""
     members = np.frombuffer(b"".join(x.as_py() for x in rows.column("members")), dtype=np.uint64)
     offsets = np.concatenate([[0], np.cumsum(rows.column("size").to_numpy())])
-    blocks = np.unique(np.stack([rows.column(x).to_numpy() for x in ("meeting", "part")]), axis=1, return_inverse=True)[1].ravel()
     node = rows.column("node").to_numpy()
-    left, right = set_trie.similar_sets(members, offsets, blocks, rows.column("linked").to_numpy(), percent)
+    left, right = set_trie.similar_sets(members, offsets, _block_numbers(rows), rows.column("linked").to_numpy(), percent)
     order = np.argsort(node, kind="stable")
     rank = np.empty(len(node), dtype=np.int64)
     rank[order] = np.arange(len(node))
@@ -62,7 +66,15 @@ def _compare_blocks(rows: pa.Table, percent: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(node[order[moved]]), pa.array(node[order[root[moved]]])], names=["node", "other"])
 
 
-def _links(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _possibly_similar_sets(rows: pa.Table, percent: int) -> pa.RecordBatch:
+    """The sets of some whole blocks whose bits allow for a similar one in their block."""
+    bits = [x.as_py() for x in rows.column("members")]
+    left, right = set_bits.close_pairs(bits, rows.column("size").to_numpy(), _block_numbers(rows), percent)
+    node = np.unique(rows.column("node").to_numpy()[np.concatenate([left, right])])
+    return pa.RecordBatch.from_arrays([pa.array(node), pa.array(node)], names=["node", "other"])
+
+
+def _links(meetings: DataFrame, sets: DataFrame, percent: int, compare_blocks: Callable[[pa.Table, int], pa.RecordBatch] = _linked_sets) -> DataFrame:
     """Links between sets that meet, but not those within one group.
 
     meetings has the columns meeting, node, size, linked (the set's group so far) and open. Pairs without
@@ -81,10 +93,10 @@ def _links(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             meeting, part = rows.column("meeting").to_numpy(), rows.column("part").to_numpy()
             changes = np.flatnonzero((meeting[1:] != meeting[:-1]) | (part[1:] != part[:-1])) + 1
             if len(changes):
-                yield _compare_blocks(rows.slice(0, changes[-1]), percent)
+                yield compare_blocks(rows.slice(0, changes[-1]), percent)
                 held = rows.slice(changes[-1]).to_batches()
         if held:
-            yield _compare_blocks(pa.Table.from_batches(held), percent)
+            yield compare_blocks(pa.Table.from_batches(held), percent)
 
     def parts(chosen) -> F.Column:
         rows, volume = F.sum(F.when(chosen, 1).otherwise(0)), F.sum(F.when(chosen, F.col("size")).otherwise(0))
@@ -105,26 +117,61 @@ def _links(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _signed(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Key, doc_id, set and size of each document, and the signatures of its set."""
+def _described(documents: DataFrame, width: int) -> DataFrame:
+    """Key, doc_id, set, size and bits of each document."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches):
             members, offsets = ngram_sets(batch.column("text"), width)
-            own, found = set_trie.signatures(members, offsets, percent)
-            found = found[np.argsort(own, kind="stable")]
-            bounds = np.concatenate([[0], np.cumsum(np.bincount(own, minlength=len(batch)))])
             node = texts.range_hashes(members, offsets[:-1], offsets[1:]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("key"), batch.column("doc_id"), pa.array(node, mask=np.diff(offsets) == 0), pa.array(np.diff(offsets)),
-                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found.view(np.int64))),
+                    pa.array(set_bits.bit_rows(members, offsets), pa.binary()),
                 ],
-                names=["key", "doc_id", "node", "size", "signatures"],
+                names=["key", "doc_id", "node", "size", "bits"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select(row_key().alias("key"), "doc_id", "text").mapInArrow(sign, f"key long, doc_id {kind}, node long, size long, signatures array<long>")
+    return documents.select(row_key().alias("key"), "doc_id", "text").mapInArrow(describe, f"key long, doc_id {kind}, node long, size long, bits binary")
+
+
+def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The signatures of all sets, but for nearly all that only one set has.
+
+    There are many signatures, so they are sorted once, and those that stand alone are dropped on the spot.
+    The order goes by set too, so a signature that very many sets have is spread over several tasks. What
+    stands at the edge of a task may go on in the next one, and stays.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches):
+            members, offsets = ngram_sets(batch.column("text"), width)
+            own, found = set_trie.signatures(members, offsets, percent)
+            order = np.argsort(own, kind="stable")
+            node = texts.range_hashes(members, offsets[:-1], offsets[1:]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found[order].view(np.int64)), pa.array(node[own[order]])], names=["signature", "node"])
+
+    def drop_lonely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row of a batch waits for the next one, with whether it has company already.
+        last, company = np.zeros((2, 0), dtype=np.int64), True
+        for batch in batches:
+            rows = np.concatenate([last, np.stack([batch.column("signature").to_numpy(), batch.column("node").to_numpy()])], axis=1)
+            if not rows.shape[1]:
+                continue
+            new = np.ones(rows.shape[1], dtype=bool)
+            new[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+            rows = rows[:, new]
+            same = rows[0, 1:] == rows[0, :-1]
+            shared = np.concatenate([[company], same])
+            shared[:-1] |= same
+            last, company = rows[:, -1:], bool(shared[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(x[:-1][shared[:-1]]) for x in rows], names=["signature", "node"])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in last], names=["signature", "node"])
+
+    schema = "signature long, node long"
+    signed = documents.select("text").mapInArrow(sign, schema)
+    return signed.repartitionByRange("signature", "node").sortWithinPartitions("signature", "node").mapInArrow(drop_lonely, schema)
 
 
 def _sets(documents: DataFrame, keys: DataFrame, width: int) -> DataFrame:
@@ -151,7 +198,7 @@ def _remaining_meetings(postings: DataFrame) -> DataFrame:
     Of larger crowds, those with a common signature meet.
     """
     split = postings.groupBy("signature").agg(
-        F.min("linked").alias("main"), F.max("linked").alias("other"), F.min("node").alias("lowest"), F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("node")).alias("all")
+        F.min("linked").alias("main"), F.max("linked").alias("other"), F.min("node").alias("lowest"), *_same_company()
     )
     split = stored(split.where("main != other").drop("other"), "split-signatures")
     rest = stored(postings.join(if_small(split), "signature"), "remaining-postings")
@@ -160,20 +207,37 @@ def _remaining_meetings(postings: DataFrame) -> DataFrame:
     nodes = crowded.groupBy("crowd", "node").agg(F.first("size").alias("size"), F.first("linked").alias("linked"))
     sizes = stored(nodes.groupBy("crowd").agg(F.min("linked").alias("first"), (F.count(F.lit(1)) <= BLOCK_SETS).alias("whole")), "crowds")
     together = nodes.join(if_small(sizes), "crowd").where("whole").select(F.col("crowd").alias("meeting"), "node", "size", "linked", (F.col("linked") != F.col("first")).alias("open"))
-    # Near copies share many signatures; the same sets need to meet once only.
     large = crowded.join(if_small(sizes), "crowd").where("not whole")
     once = stored(large.groupBy("rows", "all", "main").agg(F.min("signature").alias("signature")).select("signature"), "meeting-signatures")
     apart = large.join(if_small(once), "signature").select(F.col("signature").alias("meeting"), "node", "size", "linked", (F.col("linked") != F.col("main")).alias("open"))
     return together.unionByName(apart)
 
 
+def _same_company() -> list[F.Column]:
+    """How many sets have a signature, and a hash of which; near copies share many signatures, but need to meet once only."""
+    return [F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("node")).alias("all")]
+
+
+def _possible_postings(signatures: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Signature, node, size and lowest node of the sets that may be similar to another one."""
+    shared = signatures.groupBy("signature").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"), *_same_company()).where("lowest != highest")
+    shared = stored(shared.drop("highest"), "shared-signatures")
+    once = stored(shared.groupBy("rows", "all").agg(F.min("signature").alias("signature")).select("signature"), "meeting-signatures")
+    nodes = described.where("node is not null").groupBy("node").agg(F.first("size").alias("size"), F.first("bits").alias("members"))
+    meetings = signatures.join(if_small(once), "signature").distinct().join(described.select("node", "size").distinct(), "node")
+    meetings = stored(meetings.select(F.col("signature").alias("meeting"), "node", "size", F.col("node").alias("linked"), F.lit(True).alias("open")), "meetings")
+    close = stored(_links(meetings, nodes, percent, _possibly_similar_sets).select("node").distinct(), "close-sets")
+    left = signatures.join(if_small(close), "node").distinct().join(if_small(shared.select("signature")), "signature")
+    left = stored(left, "left-signatures")
+    lowest = left.groupBy("signature").agg(F.min("node").alias("lowest"), F.max("node").alias("highest")).where("lowest != highest").drop("highest")
+    return left.join(if_small(stored(lowest, "lowest-sets")), "signature").join(described.select("node", "size").distinct(), "node")
+
+
 def _components(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Key, doc_id, size and component (a number, null without words) of each document."""
-    rows = stored(_signed(documents, width, percent), "signed-documents")
-    signed = rows.select("node", "size", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("node").alias("lowest"), F.max("node").alias("highest")).where("lowest != highest")
-    shared = stored(shared.select("signature", "lowest"), "shared-signatures")
-    postings = stored(signed.join(if_small(shared), "signature").distinct(), "postings")
+    described = stored(_described(documents, width), "described-documents")
+    rows = described.drop("bits")
+    postings = stored(_possible_postings(stored(_signatures(documents, width, percent), "signatures"), described, percent), "postings")
 
     nodes = stored(postings.groupBy("node").agg(F.first("size").alias("size"), F.min("lowest").alias("meeting")), "candidates")
     keys = stored(rows.select("node", "key").join(if_small(nodes.select("node")), "node").groupBy("node").agg(F.min("key").alias("key")), "candidate-keys")

@@ -98,3 +98,28 @@ def test_components(spark):
 def test_empty_table(document_table):
     assert similar_documents.similar_documents(document_table.limit(0)).count() == 0
     assert similar_documents.drop_similar_documents(document_table.where("text is null")).count() == 1
+
+
+@pytest.mark.parametrize("step", [50, 1_000_000])
+def test_bits_never_rule_out_similar_sets(step, monkeypatch):
+    """Sets of all sizes with copies that differ in as much as is allowed, next to others."""
+    from feedbackforge.llm import set_bits
+
+    monkeypatch.setattr(set_bits, "STEP_PAIRS", step)
+    monkeypatch.setattr(set_bits, "STEP_WORDS", step)
+    rng = np.random.default_rng(3)
+    for percent in (80, 90):
+        sets = []
+        for size in (1, 4, 9, 63, 64, 65, 130, 500, 1030):
+            base = rng.integers(0, 1 << 63, size=2 * size, dtype=np.uint64).tolist()
+            for step in np.linspace(0, size // 4, 6).astype(int).tolist():
+                sets += [set(base[step : size + step]), set(base[step:size]) or {1}, set(base[size - step : 2 * size])]
+        members = np.concatenate([np.array(sorted(x), dtype=np.uint64) for x in sets])
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
+        block = np.arange(len(sets)) % 2
+        left, right = set_bits.close_pairs(set_bits.bit_rows(members, offsets), np.diff(offsets), block, percent)
+        found = {(min(x), max(x)) for x in zip(left.tolist(), right.tolist(), strict=True)}
+        every = {(i, j) for j in range(len(sets)) for i in range(j) if block[i] == block[j]}
+        similar = {(i, j) for i, j in every if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])}
+        assert similar <= found <= every
+        assert len(found) < 0.5 * len(every)
