@@ -59,10 +59,14 @@ def cut_runs(members: np.ndarray, offsets: np.ndarray, parts: np.ndarray) -> Run
     return Runs(first, bounds, texts.range_hashes(members, bounds[:-1], bounds[1:]))
 
 
-def signatures(members: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (set, signature) such that two different, similar sets have one in common.
+def signatures(members: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sets and their signatures, such that two different, similar sets have one in common.
 
-    A set signs for its own band and for the next, where a larger partner may be. Runs of very few
+    A set signs for its own band (step 0) and for the next (step 1), where a larger partner may be. The
+    last two arrays are this step, and how many signatures of the step the set can still do without: it has
+    one more than these in common with every similar set.
+
+    Signatures have 48 bits, as they are many; a few that are equal by chance only cost a comparison. Runs of very few
     members say little. A set that has fewer of them than the parts in which it agrees with any similar
     set can do without, as it also agrees in another part.
     """
@@ -79,8 +83,10 @@ def signatures(members: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
         needed = np.bincount(own[weak], minlength=len(parts)) >= agreeing
         # Sets of a band with a single part are only similar if they are equal.
         good = (parts[own] > 1) & (~weak | needed[own])
-        found.append((own[good], texts.mix(runs.labels + salt)[good]))
-    return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
+        spare = agreeing - 1 - np.where(needed, 0, np.bincount(own[weak], minlength=len(parts)))
+        found.append((own[good], texts.mix(runs.labels + salt)[good] >> np.uint64(16), np.full(good.sum(), step), spare[own[good]]))
+    own, signature, step, spare = (np.concatenate(x) for x in zip(*found, strict=True))
+    return own, signature, step, spare
 
 
 def _expand(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

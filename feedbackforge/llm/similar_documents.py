@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedbackforge.llm import set_bits, set_trie, texts
@@ -25,6 +25,8 @@ from feedbackforge.llm.tables import if_small, row_key, stored
 
 #: Sets and n-grams that a block takes; larger groups are split over several blocks.
 BLOCK_SETS, BLOCK_MEMBERS = 1_024, 1_000_000
+#: Sets with the same signature beyond which they aren't counted.
+CROWD = 1_000
 
 
 def ngram_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,42 +138,62 @@ def _described(documents: DataFrame, width: int) -> DataFrame:
     return documents.select(row_key().alias("key"), "doc_id", "text").mapInArrow(describe, f"key long, doc_id {kind}, node long, size long, bits binary")
 
 
+def _drop_lonely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted signatures, those that several sets have, each with the number of these sets.
+
+    A run of sets at the edge of a task may go on in the next one. These runs and very long ones, which are
+    passed on in pieces, count as CROWD everywhere.
+    """
+    names = ["signature", "node", "spare"]
+
+    def emit(rows: np.ndarray, crowd: np.ndarray) -> pa.RecordBatch:
+        kept = crowd > 1
+        return pa.RecordBatch.from_arrays([*(pa.array(x[kept]) for x in rows), pa.array(crowd[kept])], names=[*names, "crowd"])
+
+    held, cut = np.zeros((3, 0), dtype=np.int64), True  # the last run so far, and whether a part of it may be elsewhere
+    for batch in batches:
+        rows = np.concatenate([held, np.stack([batch.column(name).to_numpy() for name in names])], axis=1)
+        if not rows.shape[1]:
+            continue
+        new = np.ones(rows.shape[1], dtype=bool)
+        new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
+        rows = rows[:, new]
+        starts = np.concatenate([[0], np.flatnonzero(rows[0, 1:] != rows[0, :-1]) + 1])
+        sizes = np.diff(np.append(starts, rows.shape[1]))
+        crowd = np.minimum(sizes, CROWD - 1)
+        if cut:
+            crowd[0] = CROWD
+        cut = cut and len(starts) == 1
+        done = starts[-1]
+        if sizes[-1] >= CROWD:
+            crowd[-1], cut, done = CROWD, True, rows.shape[1] - 1
+        yield emit(rows[:, :done], np.repeat(crowd, sizes)[:done])
+        held = rows[:, done:]
+    yield emit(held, np.full(held.shape[1], CROWD))
+
+
 def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """The signatures of all sets, but for nearly all that only one set has.
+    """Signature and node of all sets, without nearly all signatures that only one set has.
 
     There are many signatures, so they are sorted once, and those that stand alone are dropped on the spot.
-    The order goes by set too, so a signature that very many sets have is spread over several tasks. What
-    stands at the edge of a task may go on in the next one, and stays.
+    The order goes by set too, so a signature that very many sets have is spread over several tasks.
+    Similar sets have several signatures in common. Each set can therefore do without some, and leaves
+    those that most others have: these come from passages that many documents share.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches):
             members, offsets = ngram_sets(batch.column("text"), width)
-            own, found = set_trie.signatures(members, offsets, percent)
+            own, found, step, spare = set_trie.signatures(members, offsets, percent)
             order = np.argsort(own, kind="stable")
             node = texts.range_hashes(members, offsets[:-1], offsets[1:]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(found[order].view(np.int64)), pa.array(node[own[order]])], names=["signature", "node"])
-
-    def drop_lonely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last row of a batch waits for the next one, with whether it has company already.
-        last, company = np.zeros((2, 0), dtype=np.int64), True
-        for batch in batches:
-            rows = np.concatenate([last, np.stack([batch.column("signature").to_numpy(), batch.column("node").to_numpy()])], axis=1)
-            if not rows.shape[1]:
-                continue
-            new = np.ones(rows.shape[1], dtype=bool)
-            new[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
-            rows = rows[:, new]
-            same = rows[0, 1:] == rows[0, :-1]
-            shared = np.concatenate([[company], same])
-            shared[:-1] |= same
-            last, company = rows[:, -1:], bool(shared[-1])
-            yield pa.RecordBatch.from_arrays([pa.array(x[:-1][shared[:-1]]) for x in rows], names=["signature", "node"])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in last], names=["signature", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (found.view(np.int64), node[own], 2 * spare + step)], names=["signature", "node", "spare"])
 
-    schema = "signature long, node long"
-    signed = documents.select("text").mapInArrow(sign, schema)
-    return signed.repartitionByRange("signature", "node").sortWithinPartitions("signature", "node").mapInArrow(drop_lonely, schema)
+    schema = "signature long, node long, spare long"
+    signed = documents.select("text").mapInArrow(sign, schema).repartitionByRange("signature", "node").sortWithinPartitions("signature", "node")
+    shared = signed.mapInArrow(_drop_lonely, f"{schema}, crowd long")
+    place = F.row_number().over(Window.partitionBy("node", F.col("spare") % 2).orderBy(F.desc("crowd"), "signature"))
+    return shared.withColumn("place", place).where(F.col("place") > F.floor(F.col("spare") / 2)).select("signature", "node")
 
 
 def _sets(documents: DataFrame, keys: DataFrame, width: int) -> DataFrame:
@@ -220,15 +242,13 @@ def _same_company() -> list[F.Column]:
 
 def _possible_postings(signatures: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """Signature, node, size and lowest node of the sets that may be similar to another one."""
-    shared = signatures.groupBy("signature").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"), *_same_company()).where("lowest != highest")
-    shared = stored(shared.drop("highest"), "shared-signatures")
+    shared = signatures.groupBy("signature").agg(*_same_company()).where("rows > 1")
     once = stored(shared.groupBy("rows", "all").agg(F.min("signature").alias("signature")).select("signature"), "meeting-signatures")
     nodes = described.where("node is not null").groupBy("node").agg(F.first("size").alias("size"), F.first("bits").alias("members"))
-    meetings = signatures.join(if_small(once), "signature").distinct().join(described.select("node", "size").distinct(), "node")
+    meetings = signatures.join(if_small(once), "signature").join(described.select("node", "size").distinct(), "node")
     meetings = stored(meetings.select(F.col("signature").alias("meeting"), "node", "size", F.col("node").alias("linked"), F.lit(True).alias("open")), "meetings")
     close = stored(_links(meetings, nodes, percent, _possibly_similar_sets).select("node").distinct(), "close-sets")
-    left = signatures.join(if_small(close), "node").distinct().join(if_small(shared.select("signature")), "signature")
-    left = stored(left, "left-signatures")
+    left = stored(signatures.join(if_small(close), "node"), "left-signatures")
     lowest = left.groupBy("signature").agg(F.min("node").alias("lowest"), F.max("node").alias("highest")).where("lowest != highest").drop("highest")
     return left.join(if_small(stored(lowest, "lowest-sets")), "signature").join(described.select("node", "size").distinct(), "node")
 

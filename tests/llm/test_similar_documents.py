@@ -76,10 +76,31 @@ def test_joined_tree_finds_all_pairs():
         expected = {(i, j) for j in range(len(sets)) for i in range(j) if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])}
         left, right = set_trie.similar_sets(members, offsets, np.zeros(len(sets), dtype=np.int64), np.arange(len(sets)), percent)
         assert sorted((min(x), max(x)) for x in zip(left.tolist(), right.tolist(), strict=True)) == sorted(expected)
-        signed: dict[int, set] = {}
-        for own, signature in zip(*(x.tolist() for x in set_trie.signatures(members, offsets, percent)), strict=True):
-            signed.setdefault(own, set()).add(signature)
-        assert all(signed[i] & signed[j] for i, j in expected)
+        signed: dict[tuple, set] = {}
+        for own, signature, step, spare in zip(*(x.tolist() for x in set_trie.signatures(members, offsets, percent)), strict=True):
+            signed.setdefault((own, step), set()).add((signature, spare))
+        for i, j in expected:
+            shared = [(a, b) for x in (0, 1) for y in (0, 1) for a in [signed.get((i, x), set())] for b in [signed.get((j, y), set())] if {n for n, _ in a} & {n for n, _ in b}]
+            assert any(len({n for n, _ in a} & {n for n, _ in b}) > max(spare for _, spare in a | b) for a, b in shared)
+
+
+@pytest.mark.parametrize(("crowd", "size"), [(1000, 7), (3, 7), (3, 50), (1000, 1000)])
+def test_lonely_signatures_go(crowd, size, monkeypatch):
+    """Sorted rows in small batches: shared signatures stay, each with one count for all of its sets."""
+    import pyarrow as pa
+
+    monkeypatch.setattr(similar_documents, "CROWD", crowd)
+    rng = random.Random(size)
+    rows = sorted((min(rng.randrange(60), rng.randrange(60)), rng.randrange(30), 2) for _ in range(200))
+    batches = [pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows[n : n + size])], names=["signature", "node", "spare"]) for n in range(0, len(rows), size)]
+    found = [tuple(row.values()) for batch in similar_documents._drop_lonely(iter(batches)) for row in batch.to_pylist()]
+    sets: dict[int, set] = {}
+    for signature, node, _ in rows:
+        sets.setdefault(signature, set()).add(node)
+    edges = {rows[0][0], rows[-1][0]}
+    assert sorted(row[:2] for row in found) == sorted({row[:2] for row in rows if len(sets[row[0]]) > 1 or row[0] in edges})
+    counts = {row[0]: {other[3] for other in found if other[0] == row[0]} for row in found}
+    assert all(len(x) == 1 for x in counts.values())
 
 
 def test_components(spark):
