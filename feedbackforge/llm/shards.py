@@ -40,11 +40,13 @@ def assign_shards(documents: DataFrame, shards: int = 24) -> DataFrame:
 def shard_slots(rows: DataFrame) -> DataFrame:
     """Number the rows of each shard from 0 without gaps.
 
-    rows has the columns doc_id, shard and tie; others are kept. No task holds a whole shard: parts of it
-    are numbered on their own and start after the parts before. Equal rows get different slots.
+    rows has the columns doc_id, shard and tie; others are kept, but for a column named slot, which is
+    replaced. No task holds a whole shard: parts of it are numbered on their own and start after the parts
+    before. Equal rows get different slots.
     """
-    parted = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "tie"), F.lit(SHARD_PARTS)).cast("int"))
+    part = F.pmod(F.xxhash64("doc_id", "tie"), F.lit(SHARD_PARTS)).cast("int")
+    parted = rows.drop("slot").select(F.struct("*").alias("row"), "doc_id", "shard", "tie", part.alias("part"))
     counts = parted.groupBy("shard", "part").count()
     offsets = counts.select("shard", "part", (F.sum("count").over(Window.partitionBy("shard").orderBy("part")) - F.col("count")).alias("offset"))
     inside = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", "tie")) - 1
-    return parted.withColumn("inside", inside).join(offsets, ["shard", "part"]).withColumn("slot", F.col("inside") + F.col("offset")).drop("part", "inside", "offset")
+    return parted.withColumn("inside", inside).join(offsets, ["shard", "part"]).select("row.*", (F.col("inside") + F.col("offset")).alias("slot"))

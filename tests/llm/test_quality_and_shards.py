@@ -1,11 +1,12 @@
 """Repetition measures, benchmark hits and shards against plain Python."""
 
 import re
+import zlib
 from collections import Counter
 
 import pytest
 
-from feedbackforge.llm import decontamination, repetition, shards
+from feedbackforge.llm import decontamination, jobs, repetition, shards
 
 
 def words(text):
@@ -92,3 +93,24 @@ def test_slots_have_no_gaps(document_table, document_rows):
         slots.setdefault(x.shard, []).append(x.slot)
     assert all(sorted(x) == list(range(len(x))) for x in slots.values())
     assert shards.shard_slots(sharded.limit(0).withColumn("tie", sharded.text)).count() == 0
+
+
+def test_slots_keep_the_columns_of_the_caller(document_table):
+    """Also those named like a column that the numbering needs itself."""
+    mine = {name: f"my {name}" for name in ("part", "inside", "offset", "row", "slot")}
+    rows = shards.assign_shards(document_table, 5).selectExpr("*", "text as tie", *(f"'{value}' as {name}" for name, value in mine.items()))
+    found = shards.shard_slots(rows)
+    assert found.columns == [x for x in rows.columns if x != "slot"] + ["slot"]
+    assert {tuple(x) for x in found.select("part", "inside", "offset", "row").distinct().collect()} == {("my part", "my inside", "my offset", "my row")}
+    assert found.where("slot is null").count() == 0
+
+
+def test_shard_job_against_plain_python(spark, document_table, document_rows, tmp_path):
+    document_table.write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.shard_documents(spark, str(tmp_path), 5).collect()
+    expected = [(row[0], len((row[1] or "").encode()) + 8, zlib.crc32((row[1] or "").encode())) for row in document_rows]
+    assert sorted(((x.doc_id, x.size, x.text_crc32) for x in found), key=repr) == sorted(expected, key=repr)
+    assert all(x.law == "key" and x.grown_shard in (x.shard, 5) for x in found)
+    slots = Counter((x.shard, x.slot) for x in found)
+    sizes = Counter(x.shard for x in found)
+    assert slots == Counter((shard, slot) for shard, size in sizes.items() for slot in range(size))

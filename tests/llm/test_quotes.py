@@ -54,5 +54,23 @@ def test_repeated_ids_make_no_circle(spark):
     assert len(found) == 4 and {x.conversation_id for x in found} == {1}
 
 
+def test_short_answers_belong_to_what_they_answer(spark):
+    """Two conversations with the same short answer, and replies that quote only short paragraphs."""
+    rows = [
+        (1, "Shall I bring the tall ladder tomorrow?"),
+        (2, "> Shall I bring the tall ladder tomorrow?\nYes, please."),
+        (3, "Do you want the report as a printed copy?"),
+        (4, "> Do you want the report as a printed copy?\nYes, please."),
+        (5, "> Yes, please.\n>> Shall I bring the tall ladder tomorrow?\nIt is in the car."),
+        (6, "> YES,\n> please\n>> Do you want the report as a printed copy?\nIt is on your desk."),
+        (7, "> Yes, please.\nTwo messages wrote this, so nobody knows which is meant."),
+        (8, "Coffee at noon?"),
+        (9, "> Coffee at noon?\nGladly."),
+        (10, "> Gladly.\nSee you there."),
+    ]
+    found = link_quotes(spark.createDataFrame(rows, "message_id int, text string").selectExpr("*", "message_id as sent_at")).collect()
+    assert {x.message_id: x.parent_id for x in found} == {1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: 4, 7: None, 8: None, 9: 8, 10: 9}
+
+
 def test_empty_table(spark):
     assert link_quotes(spark.createDataFrame([], "message_id int, sent_at int, text string")).count() == 0
