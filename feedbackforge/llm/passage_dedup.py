@@ -1,9 +1,10 @@
 """Remove passages of words that occur more than once, by relative Lempel-Ziv parsing.
 
-Each block of similar text is the reference for its documents. A document is factored greedily: the
-next factor is the longest string that the reference holds at another place. A factor of the wanted
-length is a duplicate span. A duplicate passage can also begin inside one factor and end in the next,
-so the places shortly before each factor's end are looked up as well.
+Pieces of documents that may hold the same passages are gathered in blocks, and each block is the indexed
+reference for its pieces. A piece is factored greedily: the next factor is the longest string that the
+reference holds at another place. A factor of the wanted length is a duplicate span. A duplicate passage can
+also begin inside one factor and end in the next, so the places shortly before each factor's end are looked
+up as well.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from feedbackforge.llm.tables import row_key
 
 
 def factor_windows(symbols: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """Number the windows that start at the places; windows found in the reference share a number.
+    """Truth value for each window that starts at the places: is it in a factor, or across the end of one, that
+    the reference holds at another place?
 
     Places that follow one another are one piece of a document and are factored together.
     """
@@ -32,12 +34,14 @@ def factor_windows(symbols: np.ndarray, places: np.ndarray, length: int) -> np.n
     sorted_places = np.argsort(slot[places])
     reference = places[sorted_places]
     shared = np.zeros(len(places) + 1, dtype=np.int64)
-    shared[1:-1] = index.common_prefixes(reference[:-1], reference[1:])
+    opens = np.concatenate([[0], np.flatnonzero(np.diff(places) != 1) + 1])
+    closes = np.append(opens[1:], len(places))
+    # What follows a piece belongs to another document, so no match goes beyond the piece's last window.
+    room = (np.repeat(closes, closes - opens) - np.arange(len(places)) + length - 1)[sorted_places]
+    shared[1:-1] = np.minimum(index.common_prefixes(reference[:-1], reference[1:]), np.minimum(room[:-1], room[1:]))
     longest = np.empty(len(places), dtype=np.int64)
     longest[sorted_places] = np.maximum(shared[:-1], shared[1:])
 
-    opens = np.concatenate([[0], np.flatnonzero(np.diff(places) != 1) + 1])
-    closes = np.append(opens[1:], len(places))
     duplicate = np.zeros(len(places) + 1, dtype=np.int64)
     at, end = opens, closes
     while len(at):
@@ -56,12 +60,7 @@ def factor_windows(symbols: np.ndarray, places: np.ndarray, length: int) -> np.n
         np.add.at(duplicate, looked + 1, -1)
         more = behind < end
         at, end = behind[more], end[more]
-    duplicate = np.cumsum(duplicate[:-1]) > 0
-
-    group = np.empty(len(places), dtype=np.int64)
-    group[sorted_places] = np.cumsum(shared[:-1] < length)
-    group[~duplicate] = len(places) + 1 + np.flatnonzero(~duplicate)
-    return np.unique(group, return_inverse=True)[1]
+    return np.cumsum(duplicate[:-1]) > 0
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = 35) -> DataFrame:

@@ -5,13 +5,15 @@ run of `gram` symbols with the smallest hash is its anchor. Equal windows have e
 windows that share an anchor need comparing:
 
 1. every run of windows with one anchor becomes a short row (anchor, hash of the run's text, place);
-2. an anchor seen once has no repeated window; runs with the same text repeat as a whole;
+2. rows are counted by anchor and by text. An anchor seen once has no repeated window; runs with the
+   same text repeat as a whole;
 3. what is left, one run of each text, is cut from the documents and dealt by anchor to blocks, where
    a matcher compares the windows symbol by symbol;
 4. anchors with very many different runs are dealt to several blocks. Each block then passes on one
    hash for every distinct window, and windows that occur in two blocks are found from these.
 
-No step holds all rows of an anchor in memory, and no pair of documents is ever listed.
+Counts are added up before they are shuffled, so a passage that very many documents share sends few rows.
+No task gets all rows of an anchor, and no pair of documents is ever listed.
 """
 
 from __future__ import annotations
@@ -23,10 +25,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from feedbackforge.llm import texts
-from feedbackforge.llm.tables import stored
+from feedbackforge.llm.tables import if_small, stored
 
 #: Runs of one anchor that a block takes; more are split over several blocks.
 BLOCK_RUNS = 4_096
@@ -34,7 +35,7 @@ BLOCK_RUNS = 4_096
 BLOCK_SYMBOLS = 1_000_000
 
 #: Gets the symbols of many runs, the places where their windows start, and the windows' length.
-#: Returns a number for each window, the same one for equal windows.
+#: Returns for each window whether an equal one starts at another of the places.
 Matcher = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 
@@ -124,8 +125,7 @@ def _compare(rows: pa.Table, what: Repeats) -> pa.RecordBatch:
     own = np.repeat(np.arange(len(count)), count)
     inner = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
     places = first[own] + inner
-    group = what.matcher(symbols, places, what.length)
-    repeated = (np.bincount(group)[group] > 1) | rows.column("copied").to_numpy(zero_copy_only=False)[own]
+    repeated = what.matcher(symbols, places, what.length) | rows.column("copied").to_numpy(zero_copy_only=False)[own]
     start = rows.column("start").to_numpy()[own] + inner
     key = rows.column("key").combine_chunks()
 
@@ -135,9 +135,9 @@ def _compare(rows: pa.Table, what: Repeats) -> pa.RecordBatch:
     runs = np.bincount(np.cumsum(opens)[repeated] - 1, minlength=len(opened)) if len(opened) else np.zeros(0, np.int64)
 
     # Other blocks of the same anchor hear of every distinct window once.
-    told = np.unique(group, return_index=True)[1]
-    told = told[rows.column("parts").to_numpy()[own[told]] > 1]
-    hashes = texts.range_hashes(symbols, places[told], places[told] + what.length).view(np.int64)
+    told = np.flatnonzero(rows.column("parts").to_numpy()[own] > 1)
+    hashes, distinct = np.unique(texts.range_hashes(symbols, places[told], places[told] + what.length).view(np.int64), return_index=True)
+    told = told[distinct]
 
     at = np.concatenate([opened, told])
     return pa.RecordBatch.from_arrays(
@@ -197,28 +197,21 @@ def repeated_windows(documents: DataFrame, what: Repeats) -> DataFrame:
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _blocks(batches, what)
 
-    runs = documents.mapInArrow(anchored, "anchor long, run long, key long, start int, windows int")
-    anchor = Window.partitionBy("anchor")
-    ordered = anchor.orderBy("run")
-    grouped = (
-        runs.withColumn("before", F.lag("run").over(ordered))
-        .withColumn("after", F.lead("run").over(ordered))
-        .withColumn("rows", F.count(F.lit(1)).over(anchor))
-        .withColumn("mixed", F.min("run").over(anchor) != F.max("run").over(anchor))
-        .where("rows > 1")
-        .select(
-            "anchor", "run", "key", "start", "windows", "rows", "mixed",
-            F.coalesce(F.col("run") == F.col("before"), F.lit(False)).alias("again"),
-            F.coalesce(F.col("run") == F.col("after"), F.lit(False)).alias("follows"),
-        )
-        .where("mixed or again or follows")
-    )
-    grouped = stored(grouped, "anchored-runs")
-    copied = grouped.where("again or follows").select("key", "start", "windows")
-    parts = F.ceil(F.col("rows") / BLOCK_RUNS).cast("int")
+    runs = stored(documents.mapInArrow(anchored, "anchor long, run long, key long, start int, windows int"), "anchored-runs")
+    seen = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("rows"), (F.min("run") != F.max("run")).alias("mixed"))
+    anchors = stored(seen.where("rows > 1").select("anchor", "mixed"), "repeated-anchors")
+    # One run stands for all with its text. Its columns come from one row, as they are taken together.
+    one = [F.first(x).alias(x) for x in ("key", "start", "windows")]
+    kinds = runs.join(if_small(anchors), "anchor").groupBy("anchor", "run", "mixed").agg(F.count(F.lit(1)).alias("copies"), *one)
+    kinds = stored(kinds.where("mixed or copies > 1"), "distinct-runs")
+    again = stored(kinds.where("copies > 1").select("anchor", "run"), "repeated-runs")
+    copied = runs.join(if_small(again), ["anchor", "run"]).select("key", "start", "windows")
+    split = kinds.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / BLOCK_RUNS).cast("int").alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
     wanted = (
-        grouped.where("mixed and not again")
-        .select("key", F.struct("anchor", F.pmod("run", parts).cast("int").alias("part"), parts.alias("parts"), F.col("follows").alias("copied"), "start", "windows").alias("one"))
+        kinds.where("mixed")
+        .join(if_small(stored(split, "split-anchors")), "anchor", "left")
+        .select("key", F.struct("anchor", F.pmod("run", parts).cast("int").alias("part"), parts.alias("parts"), (F.col("copies") > 1).alias("copied"), "start", "windows").alias("one"))
         .groupBy("key")
         .agg(F.collect_list("one").alias("runs"))
     )

@@ -76,16 +76,23 @@ def equal_windows(symbols: np.ndarray, places: np.ndarray, length: int) -> np.nd
     return np.unique(group[places], return_inverse=True)[1]
 
 
+def repeated_strings(symbols: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Truth value for each window that starts at the places: does an equal one start at another?"""
+    group = equal_windows(symbols, places, length)
+    return np.bincount(group)[group] > 1
+
+
 def remove_repeated_strings(documents: DataFrame, length: int = 200) -> DataFrame:
     """Drop every byte that a string of `length` bytes covers which also starts anywhere else.
 
     All copies go, the first one included, and strings are judged on the input. documents has the
-    columns doc_id and text; others are ignored. A null text is empty. Rows that are equal in both columns are copies of each other.
+    columns doc_id and text; others are ignored. A null text is empty. Rows that are equal in both columns
+    are copies of each other.
 
     Returns one row for each input row: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and
     kept, the remaining bytes. A cut may fall inside a character, so kept is binary.
     """
-    what = Repeats(by_word=False, length=length, gram=length // 2, matcher=equal_windows)
+    what = Repeats(by_word=False, length=length, gram=length // 2, matcher=repeated_strings)
     keyed = documents.select("doc_id", "text", row_key().alias("key"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from feedbackforge.llm.passage_dedup import factor_windows, remove_repeated_passages
-from feedbackforge.llm.string_dedup import equal_windows, remove_repeated_strings
+from feedbackforge.llm.string_dedup import equal_windows, remove_repeated_strings, repeated_strings
 
 
 def kept_flags(documents: list, length: int) -> list[list[bool]]:
@@ -46,15 +46,29 @@ def test_word_passages(document_table, document_rows, length):
     assert by_id(remove_repeated_passages(document_table, length).collect()) == by_id(expected)
 
 
-@pytest.mark.parametrize("matcher", [equal_windows, factor_windows])
-def test_matchers_group_equal_windows(matcher):
+@pytest.mark.parametrize("matcher", [repeated_strings, factor_windows])
+def test_matchers_find_repeated_windows(matcher):
+    """Pieces of different lengths, some of them copied, with nothing between them."""
+    rng = np.random.default_rng(5)
+    for length in (1, 2, 5, 9, 30):
+        pieces = [rng.integers(0, 4, size=length + n) for n in rng.integers(0, 90, size=12)]
+        pieces += [np.concatenate([pieces[1], pieces[2]]), pieces[3], pieces[4][: length + 3]]
+        ends = np.cumsum([len(x) for x in pieces])
+        places = np.concatenate([np.arange(b - len(x), b - length + 1) for x, b in zip(pieces, ends, strict=True)])
+        symbols = np.concatenate(pieces).astype(np.uint64)
+        windows = [tuple(symbols[p : p + length].tolist()) for p in places.tolist()]
+        times = Counter(windows)
+        assert matcher(symbols, places, length).tolist() == [times[x] > 1 for x in windows]
+
+
+def test_equal_windows_share_a_number():
     rng = np.random.default_rng(3)
     for length in (1, 2, 5, 9):
         symbols = rng.integers(0, 3, size=400).astype(np.uint64)
         pieces = [(0, 120), (130, 260), (270, 400)]
         places = np.concatenate([np.arange(a, b - length + 1) for a, b in pieces])
         found: dict[int, set] = {}
-        for number, place in zip(matcher(symbols, places, length).tolist(), places.tolist(), strict=True):
+        for number, place in zip(equal_windows(symbols, places, length).tolist(), places.tolist(), strict=True):
             found.setdefault(number, set()).add(tuple(symbols[place : place + length].tolist()))
         assert all(len(x) == 1 for x in found.values())
         assert len(found) == len({tuple(symbols[p : p + length].tolist()) for p in places})
