@@ -70,6 +70,11 @@ class WordClasses:
         return np.where(single, own, kinds), np.where(single, 0.0, shares)
 
 
+def class_type(classes: int) -> np.dtype:
+    """The smallest type of two bytes or more that holds every class number."""
+    return np.result_type(np.uint16, np.min_scalar_type(classes - 1))
+
+
 def _word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = texts.text_bytes(column)
     data = texts.LOWER[data]
@@ -147,7 +152,8 @@ def count_words(blocks: DataFrame) -> WordClasses:
 
 def classify(blocks: DataFrame, classes: WordClasses) -> DataFrame:
     """For each document its key, the classes of its words, and the sum of their log shares."""
-    known = replace(classes, counts=None)
+    known, kind = replace(classes, counts=None), class_type(len(classes))
+    wide = kind.itemsize
 
     def look_up(rows: pa.Table, counts: pa.Table) -> pa.Table:
         words, counted = _numbers(rows.column("words"), np.uint64), counts.column("word").to_numpy().view(np.uint64)
@@ -156,25 +162,24 @@ def classify(blocks: DataFrame, classes: WordClasses) -> DataFrame:
         at = np.append(order, len(counted))[at]
         times = np.where(np.append(counted, 0)[at] == words, np.append(counts.column("times").to_numpy(), 0)[at], 0)
         kinds, shares = known.of(words, times)
-        # Two bytes do for the square root of four billion words.
-        kinds, shares = kinds.astype(np.uint16).tobytes(), shares.astype(np.float32).tobytes()
+        kinds, shares = kinds.astype(kind).tobytes(), shares.astype(np.float32).tobytes()
         ends = np.concatenate([[0], np.cumsum([len(x) // 8 for x in rows.column("words").to_pylist()])]).astype(int).tolist()
         spans = list(zip(ends[:-1], ends[1:], strict=True))
         return pa.table(
             {
                 "of": rows.column("of"), "bucket": rows.column("bucket"),
-                "kinds": pa.array([kinds[2 * a : 2 * b] for a, b in spans], pa.binary()), "shares": pa.array([shares[4 * a : 4 * b] for a, b in spans], pa.binary()),
+                "kinds": pa.array([kinds[wide * a : wide * b] for a, b in spans], pa.binary()), "shares": pa.array([shares[4 * a : 4 * b] for a, b in spans], pa.binary()),
             }
         )
 
     def put_back(block: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("bucket")
-        kinds, shares = _numbers(found.column("kinds"), np.uint16), _numbers(found.column("shares"), np.float32)
+        kinds, shares = _numbers(found.column("kinds"), kind), _numbers(found.column("shares"), np.float32)
         keys, sizes = (_numbers(block.column(x), np.int64) for x in ("keys", "sizes"))
         places = np.frombuffer(pa.decompress(block.column("places")[0].as_py(), 4 * int(sizes.sum()), codec="zstd", asbytes=True), dtype=np.uint32)
         first = np.concatenate([[0], np.cumsum(sizes)])
         totals = np.concatenate([[0], np.cumsum(shares[places], dtype=np.float64)])
-        raw, ends = kinds[places].tobytes(), (2 * first).tolist()
+        raw, ends = kinds[places].tobytes(), (wide * first).tolist()
         return pa.table({"key": keys, "kinds": pa.array([raw[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()), "share": totals[first[1:]] - totals[first[:-1]]})
 
     found = _dealt(blocks, classes.buckets).groupBy("bucket").cogroup(classes.counts.groupBy("bucket"))
@@ -183,9 +188,9 @@ def classify(blocks: DataFrame, classes: WordClasses) -> DataFrame:
     return stored(rows.applyInArrow(put_back, "key long, kinds binary, share double"), "classified-documents")
 
 
-def _kinds(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _kinds(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = texts.text_bytes(column)
-    return data.view(np.uint16).astype(np.int64), offsets // 2
+    return data.view(kind).astype(np.int64), offsets // kind.itemsize
 
 
 @dataclass
@@ -278,14 +283,14 @@ def _around(kinds: np.ndarray, first: np.ndarray, beyond: int) -> np.ndarray:
 
 def train(classified: DataFrame, classes: int) -> Network:
     """Learn from every document once."""
-    context, network = classified.sparkSession.sparkContext, Network(classes)
+    context, network, kind = classified.sparkSession.sparkContext, Network(classes), class_type(classes)
     for turn in range(ROUNDS):
         current = context.broadcast(network.weights)
 
         def improve(batches: Iterator[pa.RecordBatch], current=current) -> Iterator[pa.RecordBatch]:
             own, words = Network(classes, current.value.copy()), 0
             for batch in texts.slices(batches, "kinds"):
-                kinds, first = _kinds(batch.column("kinds"))
+                kinds, first = _kinds(batch.column("kinds"), kind)
                 around = _around(kinds, first, classes)
                 for start in range(0, len(kinds), BATCH):
                     own.learn(around[:, start : start + BATCH], kinds[start : start + BATCH])
@@ -311,11 +316,12 @@ def score_documents(documents: DataFrame, classified: DataFrame, network: Networ
     and mean_log_likelihood, null for a text without words.
     """
     classes, shared = network.classes, documents.sparkSession.sparkContext.broadcast(network.weights)
+    kind = class_type(classes)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Network(classes, shared.value)
         for batch in texts.slices(batches, "kinds"):
-            kinds, first = _kinds(batch.column("kinds"))
+            kinds, first = _kinds(batch.column("kinds"), kind)
             around, sums = _around(kinds, first, classes), np.zeros(len(kinds))
             for start in range(0, len(kinds), BATCH):
                 sums[start : start + BATCH] = own.log_probabilities(around[:, start : start + BATCH], kinds[start : start + BATCH])

@@ -74,6 +74,16 @@ def test_classes_follow_the_vocabulary():
     assert total == pytest.approx(np.ones(300), abs=1e-4)
 
 
+def test_class_numbers_fit_their_type(spark, monkeypatch):
+    """Whatever type holds the class numbers, scores are the same."""
+    assert [np.iinfo(masked_model.class_type(n)).max >= n - 1 for n in (1, 64, 256, 257, 65_536, 65_537, 1 << 20)] == [True] * 7
+    documents = spark.createDataFrame([(n, f"word{n} and word{n % 3} or not") for n in range(30)], "doc_id long, text string")
+    narrow = {x.document.doc_id: x.log_likelihood for x in masked_model.score_by_neighbours(documents).collect()}
+    monkeypatch.setattr(masked_model, "class_type", lambda classes: np.dtype(np.uint32))
+    wide = {x.document.doc_id: x.log_likelihood for x in masked_model.score_by_neighbours(documents).collect()}
+    assert wide == pytest.approx(narrow, abs=1e-3)
+
+
 def test_odd_rows(document_table, document_rows):
     found = masked_model.score_by_neighbours(document_table).collect()
     assert len(found) == len(document_rows)
