@@ -7,6 +7,8 @@ or capped except where a limit is the job itself (previews, top-k reports).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -528,18 +530,23 @@ def summary_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return PROMPTS.summary_prompts(_normalize(FeedbackTables(spark, folder).current()))
 
 
-def summarize_feedback(spark: SparkSession, folder: str, complete=PROMPTS.extractive_completion) -> DataFrame:
-    """One summary of all feedback; ``complete`` is the caller's model (an extractive stand-in by default)."""
-    normalized = _normalize(FeedbackTables(spark, folder).current())
+def _summaries(texts: DataFrame, stop_words: DataFrame, complete: Callable[[str], str] | None) -> DataFrame:
+    return PROMPTS.summarize_groups(texts, complete) if complete else PROMPTS.count_summaries(texts, stop_words)
+
+
+def summarize_feedback(spark: SparkSession, folder: str, complete: Callable[[str], str] | None = None) -> DataFrame:
+    """One summary of all feedback; ``complete`` is the caller's model. Without one, word counts are the summary."""
+    t = FeedbackTables(spark, folder)
+    normalized = _normalize(t.current())
     texts = normalized.select(F.lit("all").alias("group"), F.col("review_id").alias("id"),
                               F.col("review_text").alias("text"))
-    return PROMPTS.summarize_groups(texts, complete).select("summary", "error")
+    return _summaries(texts, cloud_stop_words(t.stop_words), complete).select("summary", "error")
 
 
-def summarize_feedback_by_theme(spark: SparkSession, folder: str, complete=PROMPTS.extractive_completion) -> DataFrame:
-    """One summary per theme of its negative reviews."""
-    themed = FeedbackTables(spark, folder).themed_current()
-    texts = themed.where(F.col("sentiment_label") == "negative").select(
+def summarize_feedback_by_theme(spark: SparkSession, folder: str, complete: Callable[[str], str] | None = None) -> DataFrame:
+    """One summary per theme of its negative reviews; see summarize_feedback."""
+    t = FeedbackTables(spark, folder)
+    texts = t.themed_current().where(F.col("sentiment_label") == "negative").select(
         F.col("theme").alias("group"), F.col("review_id").alias("id"), F.col("review_text").alias("text")
     )
-    return PROMPTS.summarize_groups(texts, complete).select(F.col("group").alias("theme"), "summary", "error")
+    return _summaries(texts, cloud_stop_words(t.stop_words), complete).select(F.col("group").alias("theme"), "summary", "error")

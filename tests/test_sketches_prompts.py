@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from feedbackforge.operators import prompts as PR
 from feedbackforge.operators import terms as TM
+from feedbackforge.plans import jobs
 from feedbackforge.plans.inputs import FeedbackTables
 from feedbackforge.plans.topic_model import review_terms
 from feedbackforge.sources.tables import cloud_stop_words
@@ -62,3 +63,22 @@ def test_summaries_reduce_to_one_and_capture_errors(spark, small):
 
     out = PR.summarize_groups(texts, flaky, budget=2000).collect()
     assert len(out) == 1 and out[0].summary.startswith("summary of")
+
+
+def test_summary_without_a_model_counts_all_reviews(spark):
+    """Made-up reviews: a word that is rare in every batch but frequent over all, other scripts, and no text."""
+    rows = [("a", n, f"The battery, the BATTERY! word{'xyz'[n % 3]} 東京") for n in range(6)]
+    rows += [("a", 10, None), ("b", 11, "1234 !"), ("c", 12, None)]
+    stops = spark.createDataFrame([("the",)], "word string")
+    found = PR.count_summaries(spark.createDataFrame(rows, "group string, id long, text string"), stops, top=3).collect()
+    assert {x.group: (x.summary, x.error) for x in found} == {
+        "a": ("Reviews: 6. Mentioned most: battery (6), 東京 (6), wordx (2).", None),
+        "b": ("Reviews: 1.", None),
+    }
+
+
+def test_summary_jobs_without_a_model(spark, odd):
+    whole = jobs.summarize_feedback(spark, odd).collect()
+    assert len(whole) == 1 and "Mentioned most" in whole[0].summary
+    themes = jobs.summarize_feedback_by_theme(spark, odd).collect()
+    assert len({x.theme for x in themes}) == len(themes) > 1
