@@ -20,6 +20,9 @@ NON_ALNUM_RUN = r"[^a-z0-9]+"
 # other than a-z, 0-9 and backslash.
 LOOSE_PATTERN = r"\\s+|[^a-z0-9\\]"
 
+# A sentence ends after a full stop, exclamation or question mark before white space, and at every line end.
+SENTENCE_END = rf"(?<=[.!?])(?=[{_URL_END}])|[\n\r]"
+
 MISSING_TEXT = "nan"
 
 
@@ -41,6 +44,14 @@ def clean_text_loose(col: Column) -> Column:
     return F.trim(F.regexp_replace(lowered, LOOSE_PATTERN, " "))
 
 
+def clean_sentences(col: Column) -> Column:
+    """The sentences of a text in order, each cleaned like a whole text, without empty ones; null for a null text.
+
+    White space ends a URL as well as a sentence, so joined by spaces they give the cleaned text again.
+    """
+    return F.filter(F.transform(F.split(col, SENTENCE_END), clean_text), lambda s: s != "")
+
+
 def alnum_runs(col: Column, min_len: int = 2) -> Column:
     """Maximal runs of at least ``min_len`` characters from a-z and 0-9, in text order."""
     return F.regexp_extract_all(col, F.lit(f"[a-z0-9]{{{min_len},}}"), 0)

@@ -10,7 +10,7 @@ vocabulary itself (at most ``max_terms`` rows, a parameter) is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import alnum_runs, unigrams_and_bigrams
@@ -38,6 +38,11 @@ def review_term_counts(terms: DataFrame, key: str = "review_id") -> DataFrame:
     return exploded.groupBy(key, "term").agg(F.count("term").alias("n"))
 
 
+def smoothed_idf(df: Column, reviews: int) -> Column:
+    """Inverse document frequency of a term that ``df`` of all ``reviews`` contain."""
+    return F.log(F.lit(1.0 + reviews) / (F.lit(1.0) + df)) + F.lit(1.0)
+
+
 def build_vocabulary(counts: DataFrame, reviews: int, max_terms: int = MAX_TERMS) -> DataFrame:
     """The ``max_terms`` terms of highest total count (ties by term), with df and smoothed idf.
 
@@ -54,7 +59,7 @@ def build_vocabulary(counts: DataFrame, reviews: int, max_terms: int = MAX_TERMS
         "term",
         F.col("tf").cast("bigint").alias("tf"),
         F.col("df").cast("bigint").alias("df"),
-        (F.log(F.lit(1.0 + reviews) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
+        smoothed_idf(F.col("df"), reviews).alias("idf"),
     )
 
 

@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, clean_text_loose
 from ..operators import gaps as GAPS
+from ..operators import history as HISTORY
 from ..operators import languages as LANG
+from ..operators import patterns as PATTERNS
 from ..operators import profile as P
 from ..operators import report as R
 from ..operators import themes as T
 from ..operators import nmf as NMF
 from ..operators import prompts as PROMPTS
+from ..operators import search as SEARCH
+from ..operators import sentences as SENTENCES
 from ..operators import terms as TM
 from ..operators import topics as TP
 from ..operators import trends as TR
 from ..operators import vocabulary as VOC
 from ..operators.normalize import normalize_reviews as _normalize
-from ..operators.normalize import require_review_text
+from ..operators.normalize import require_review_text, typed_reviews
+from ..operators.sentiment import enrich_reviews
 from ..session import work_path
 from ..sinks import files as FILES
 from ..sinks.keyed_table import read_keyed_table, upsert_latest
@@ -36,6 +41,7 @@ from ..streaming import export_streams as EXPORT_STREAMS
 from ..streaming import feed_streams as STREAMS
 from . import audit as AUDIT
 from . import batch as BATCH
+from . import learned_sentiment as LEARNED
 from . import saved_topics as SAVED
 from . import topic_model as TMOD
 from . import uploads as UPLOADS
@@ -254,6 +260,53 @@ def monthly_theme_trend(spark: SparkSession, folder: str) -> DataFrame:
     return TR.monthly_theme_trend(FeedbackTables(spark, folder).themed_current())
 
 
+def report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Theme figures of every past month-end report, from the review versions received by then."""
+    t = FeedbackTables(spark, folder)
+
+    def with_themes(versions: DataFrame) -> DataFrame:
+        return T.with_keyword_theme(enrich_reviews(typed_reviews(versions), t.sentiment_words), t.theme_keywords)
+
+    return HISTORY.report_history(t.reviews, with_themes)
+
+
+# ---------------------------------------------------------------- single sentences
+
+def analyze_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    return SENTENCES.analyze_sentences(t.themed_current(), t.sentiment_words, t.theme_keywords)
+
+
+def theme_rating_impact(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedbackTables(spark, folder)
+    return SENTENCES.theme_rating_impact(t.typed_current(), t.sentiment_words, t.theme_keywords)
+
+
+def complaint_patterns(spark: SparkSession, folder: str, least: int = 10, one_in: int = 200) -> DataFrame:
+    """Word sets that recur in at least ``least`` negative sentences and in one of ``one_in`` of them."""
+    t = FeedbackTables(spark, folder)
+    sentences = SENTENCES.label_sentences(t.typed_current(), t.sentiment_words, t.theme_keywords).where("text_clean is not null and sentiment_label = 'negative'")
+    negative = VOC.with_topic_tokens(sentences, t.stop_words).select("review_id", "tokens").checkpoint()
+    return PATTERNS.closed_word_sets(negative, max(least, -(-negative.count() // one_in)))
+
+
+# ---------------------------------------------------------------- search and learned sentiment
+
+QUESTIONS = ("The app crashes after the last update", "Charged again after I cancelled", "I would like a dark mode")
+
+
+def search_reviews(spark: SparkSession, folder: str, questions: tuple[str, ...] = QUESTIONS, m: int = 20) -> DataFrame:
+    """The reviews that best match each question."""
+    t = FeedbackTables(spark, folder)
+    return SEARCH.search_reviews(t.cleaned_current(), t.stop_words, list(questions), m)
+
+
+def learn_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn from star ratings which reviews are negative; saves the model and how it compares with the lexicon."""
+    t = FeedbackTables(spark, folder)
+    return LEARNED.learn_sentiment(t.scored_current(), t.stop_words, work_path(spark, "learned_sentiment"), work_path(spark, "learned_sentiment_accuracy"))
+
+
 # ---------------------------------------------------------------- complaint terms
 
 def _negative_texts(t: FeedbackTables, extra: tuple[str, ...] = ()) -> DataFrame:
