@@ -23,7 +23,7 @@ PENALTY = 0.00005
 HELD_OUT = 5
 
 
-def learn_weights(examples: DataFrame, terms: int) -> np.ndarray:
+def learn_weights(examples: DataFrame, terms: int, tolerance: float = 1e-11) -> np.ndarray:
     """The coefficients, and the constant as the last, with the smallest penalised loss over (entries, y).
 
     All are 0 without examples.
@@ -44,7 +44,7 @@ def learn_weights(examples: DataFrame, terms: int) -> np.ndarray:
     rows = examples.sparkSession.read.schema(StructType([StructField("features", VectorUDT()), StructField("label", DoubleType())])).parquet(path)
     if rows.isEmpty():
         return np.zeros(terms + 1)
-    fit = LogisticRegression(fitIntercept=False, standardization=False, regParam=2 * PENALTY, maxIter=1000, tol=1e-13).fit(rows)
+    fit = LogisticRegression(fitIntercept=False, standardization=False, regParam=2 * PENALTY, maxIter=2000, tol=tolerance).fit(rows)
     return fit.coefficients.toArray()
 
 
@@ -88,7 +88,8 @@ def learn_sentiment(scored: DataFrame, stop_words: DataFrame, model: str, report
     # Equal texts are left out together.
     left_out = F.pmod(F.xxhash64("text_clean"), F.lit(HELD_OUT)) == 0
     trial = f"{model}/trial"
-    save_weights(learn_weights(examples.where(~left_out), size), vocabulary, stop_words, trial)
+    # Accuracy needs no more than rough weights.
+    save_weights(learn_weights(examples.where(~left_out), size, tolerance=1e-6), vocabulary, stop_words, trial)
     unseen = examples.where(left_out).drop("entries")
     judged = unseen.join(negative_probabilities(unseen, trial), "review_id")
     judged.agg(
