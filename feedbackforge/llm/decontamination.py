@@ -29,10 +29,13 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 @dataclass
 class WindowIndex:
-    """Windows of benchmark items by their length in words: sorted hashes, and for each the item and its text."""
+    """Distinct windows of benchmark items by their length in words.
+
+    For each length: sorted hashes, the place of each window's first word, the bounds of its items, and these items.
+    """
 
     names: list[str]
-    windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     text: bytes
     starts: np.ndarray
     ends: np.ndarray
@@ -47,7 +50,7 @@ class WindowIndex:
 
     def __post_init__(self) -> None:
         self.filters = {}
-        for length, (hashes, _, _) in self.windows.items():
+        for length, (hashes, *_) in self.windows.items():
             self.filters[length] = np.zeros(1 << 22, dtype=bool)
             self.filters[length][(hashes >> np.uint64(42)).astype(np.int64)] = True
 
@@ -56,6 +59,9 @@ def index_items(items: pa.Table, length: int) -> WindowIndex:
     """Index the windows of items (item_id, text); an item of fewer words is one window."""
     data, starts, ends, first = _words(items.column("text").combine_chunks())
     sizes = np.diff(first)
+    text = texts.joined_words(data, starts, ends)
+    closes = np.cumsum(ends - starts + 1) - 1
+    opens = closes - (ends - starts)
     windows = {}
     for width in sorted({length, *sizes[(sizes > 0) & (sizes < length)].tolist()}):
         mine = np.flatnonzero(sizes >= length if width == length else sizes == width)
@@ -64,10 +70,15 @@ def index_items(items: pa.Table, length: int) -> WindowIndex:
         place = np.arange(len(item)) + np.repeat(first[mine] - (np.cumsum(count) - count), count)
         hashes = texts.range_hashes(texts.byte_range_hashes(data, starts, ends), place, place + width)
         order = np.argsort(hashes, kind="stable")
-        windows[width] = hashes[order], item[order], place[order]
-    text = texts.joined_words(data, starts, ends)
-    closes = np.cumsum(ends - starts + 1) - 1
-    return WindowIndex(["" if x is None else str(x) for x in items.column("item_id").to_pylist()], windows, text, closes - (ends - starts), closes)
+        hashes, item, place = hashes[order], item[order], place[order]
+        # A phrase that many items share is kept once, with all of them.
+        new = np.ones(len(hashes), dtype=bool)
+        for k in (np.flatnonzero(hashes[1:] == hashes[:-1]) + 1).tolist():
+            a, b = place[k - 1], place[k]
+            new[k] = text[opens[a] : closes[a + width - 1]] != text[opens[b] : closes[b + width - 1]]
+        kept = np.flatnonzero(new)
+        windows[width] = hashes[kept], place[kept], np.append(kept, len(hashes)), item
+    return WindowIndex(["" if x is None else str(x) for x in items.column("item_id").to_pylist()], windows, text, opens, closes)
 
 
 def _scan(batch: pa.RecordBatch, index: WindowIndex) -> pa.RecordBatch:
@@ -86,14 +97,17 @@ def _scan(batch: pa.RecordBatch, index: WindowIndex) -> pa.RecordBatch:
             continue
         places = places[document[places] == document[places + width - 1]]
         at, window = index.matches(texts.range_hashes(words, places, places + width), width)
-        _, item, begin = index.windows[width]
+        _, begin, bounds, item = index.windows[width]
+        found = set()
         for place, k in zip(places[at].tolist(), window.tolist(), strict=True):
             low = begin[k]
             # Equal hashes are only a hint: the words themselves are compared.
             if texts.joined_words(data, starts[place : place + width], ends[place : place + width]) == index.text[index.starts[low] : index.ends[low + width - 1]]:
                 hit[place] += 1
                 hit[place + width] -= 1
-                names[document[place]].add(index.names[item[k]])
+                found.add((document[place], k))
+        for own, k in found:
+            names[own].update(index.names[x] for x in item[bounds[k] : bounds[k + 1]])
     covered = np.cumsum(hit)[:-1] > 0
     opens, closes = covered.copy(), covered.copy()
     inner = document[1:] == document[:-1]
