@@ -1,10 +1,13 @@
 """Repetition measures, benchmark hits and shards against plain Python."""
 
+import math
 import re
+import struct
 import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 
 from feedbackforge.llm import decontamination, jobs, repetition, shards
 
@@ -84,6 +87,22 @@ def test_shards_move_only_to_the_new_one(spark):
     assert set(sizes) == set(range(24)) and min(sizes.values()) > 700
 
 
+def test_shards_follow_the_jumps(spark):
+    """Against the same jumps in plain Python."""
+
+    def shard(key, shards):
+        at, following = 0, 0
+        while following < shards:
+            at = following
+            chained = xxhash.xxh64_intdigest(struct.pack("<q", at), xxhash.xxh64_intdigest(struct.pack("<q", key), 42))
+            following = math.floor((at + 1) / (((chained >> 33) + 1) / (1 << 31)))
+        return at
+
+    keys = [0, 1, -1, 2**62, *range(1000, 1300)]
+    rows = spark.createDataFrame([(x,) for x in keys], "doc_id long")
+    assert [x.shard for x in shards.assign_shards(rows, 24).collect()] == [shard(x, 24) for x in keys]
+
+
 def test_slots_have_no_gaps(document_table, document_rows):
     sharded = shards.assign_shards(document_table, 5)
     found = shards.shard_slots(sharded.withColumn("tie", sharded.text)).collect()
