@@ -40,6 +40,8 @@ HIDDEN = 16
 #: Places of the words that the network sees.
 SIDES = (-2, -1, 1, 2)
 ROUNDS = 4
+#: Weights travel in pieces of so many, and are averaged over so many groups of tasks first.
+PIECE, TASK_GROUPS = 1 << 14, 32
 BATCH, STEP = 4_096, 0.08
 
 
@@ -115,10 +117,12 @@ def _dealt(blocks: DataFrame, buckets: int, *columns: str) -> DataFrame:
                 bucket = (words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
                 ends = (8 * np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))).tolist()
                 lists = [batch.column(x)[n].as_py() for x in ("words", *columns)]
+                # Buckets without a word of this block get no row, so there are never more rows than words.
+                spans = [(k, a, b) for k, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if a < b]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.arange(buckets)), pa.array(np.full(buckets, batch.column("block")[n].as_py())),
-                        *(pa.array([x[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()) for x in lists),
+                        pa.array([k for k, _, _ in spans], pa.int64()), pa.array([batch.column("block")[n].as_py()] * len(spans), pa.int64()),
+                        *(pa.array([x[a:b] for _, a, b in spans], pa.binary()) for x in lists),
                     ],
                     names=["bucket", "of", "words", *columns],
                 )
@@ -281,6 +285,19 @@ def _around(kinds: np.ndarray, first: np.ndarray, beyond: int) -> np.ndarray:
     return found
 
 
+def _average(pieces: DataFrame) -> DataFrame:
+    """Average of the tasks' weights by the words that they saw: within groups of tasks, then over the groups."""
+
+    def average(rows: pa.Table) -> pa.Table:
+        total, words = 0.0, sum(rows.column("words").to_pylist())
+        for value, n in zip(rows.column("value"), rows.column("words"), strict=True):
+            total = total + np.frombuffer(value.as_py(), dtype=np.float32) * (n.as_py() / words)
+        return pa.table({"piece": rows.column("piece")[:1], "tasks": rows.column("tasks")[:1], "value": [total.astype(np.float32).tobytes()], "words": [words]})
+
+    kind = "piece int, tasks int, value binary, words long"
+    return pieces.groupBy("piece", "tasks").applyInArrow(average, kind).groupBy("piece").applyInArrow(average, kind)
+
+
 def train(classified: DataFrame, classes: int) -> Network:
     """Learn from every document once."""
     context, network, kind = classified.sparkSession.sparkContext, Network(classes), class_type(classes)
@@ -296,16 +313,15 @@ def train(classified: DataFrame, classes: int) -> Network:
                     own.learn(around[:, start : start + BATCH], kinds[start : start + BATCH])
                 words += len(kinds)
             if words:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(own.size, dtype=np.int32)), pa.array(own.weights.astype(np.float64) * words), pa.array(np.full(own.size, words))],
-                    names=["weight", "value", "words"],
-                )
+                values = [own.weights[k : k + PIECE].tobytes() for k in range(0, own.size, PIECE)]
+                tasks = TaskContext.get().partitionId() % TASK_GROUPS
+                lists = [np.arange(len(values), dtype=np.int32), np.full(len(values), tasks, dtype=np.int32), values, np.full(len(values), words)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in lists], names=["piece", "tasks", "value", "words"])
 
         mine = classified.where(F.pmod("key", F.lit(ROUNDS)) == turn).select("kinds")
-        averages = mine.mapInArrow(improve, "weight int, value double, words long").groupBy("weight").agg((F.sum("value") / F.sum("words")).alias("value"))
-        found = averages.toPandas().sort_values("weight")["value"].to_numpy(dtype=np.float32)
-        if len(found):
-            network = Network(classes, found)
+        averages = _average(mine.mapInArrow(improve, "piece int, tasks int, value binary, words long")).toPandas()
+        if len(averages):
+            network = Network(classes, np.frombuffer(b"".join(averages.sort_values("piece")["value"]), dtype=np.float32))
     return network
 
 

@@ -94,3 +94,13 @@ def test_odd_rows(document_table, document_rows):
             assert x.log_likelihood < 0
     assert masked_model.score_by_neighbours(document_table.limit(0)).count() == 0
     assert masked_model.score_by_neighbours(document_table.where("text is null")).count() == 1
+
+
+def test_weights_are_averaged_by_the_words_that_tasks_saw(spark):
+    parts = [(piece, task % 3, np.array([task, piece, 1], dtype=np.float32).tobytes(), 10 * task + 1) for piece in range(2) for task in range(7)]
+    found = masked_model._average(spark.createDataFrame(parts, "piece int, tasks int, value binary, words long")).collect()
+    words = np.array([10 * task + 1 for task in range(7)])
+    assert sorted(x.piece for x in found) == [0, 1]
+    for x in found:
+        assert x.words == words.sum()
+        assert np.frombuffer(x.value, dtype=np.float32) == pytest.approx([np.average(range(7), weights=words), x.piece, 1])
