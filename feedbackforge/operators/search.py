@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text
+from ..session import save_once
 from . import vocabulary as VOC
 
 
-def _terms(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return VOC.with_terms(VOC.with_topic_tokens(texts, stop_words)).select("review_id", "terms")
+def _tokens(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    return VOC.with_topic_tokens(texts, stop_words).select("review_id", "tokens")
 
 
 def _ordered_sum(values: Column) -> Column:
@@ -28,12 +29,12 @@ def search_reviews(cleaned: DataFrame, stop_words: DataFrame, questions: list[st
     """
     spark = cleaned.sparkSession
     asked = spark.createDataFrame(list(enumerate(questions, 1)), "review_id long, text string").withColumn("text_clean", clean_text(F.col("text")))
-    asked = VOC.review_term_counts(_terms(asked, stop_words)).where(F.col("term").isNotNull()).collect()
+    asked = VOC.review_term_counts(_tokens(asked, stop_words)).select("review_id", F.inline("counts")).collect()
     wanted = sorted({x["term"] for x in asked})
 
-    terms = _terms(cleaned, stop_words).checkpoint()
-    reviews = terms.count()
-    per_term = terms.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    tokens = save_once(_tokens(cleaned, stop_words), "review_tokens")
+    reviews, counts = tokens.count(), VOC.review_term_counts(tokens)
+    per_term = counts.select(F.explode_outer("counts.term").alias("term")).where(F.col("term").isNotNull()).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = per_term.select("term", VOC.smoothed_idf(F.col("df"), reviews).alias("idf")).checkpoint()
     known = {x["term"]: x["idf"] for x in idf.where(F.col("term").isin(wanted)).collect()}
     weights = [(x["review_id"], x["term"], x["n"] * known[x["term"]]) for x in asked if x["term"] in known]
@@ -41,8 +42,8 @@ def search_reviews(cleaned: DataFrame, stop_words: DataFrame, questions: list[st
     vectors = spark.createDataFrame([(n, term, w / lengths[n]) for n, term, w in weights], "question_no int, term string, share double")
 
     # Only reviews with a term of some question need their whole vector.
-    hits = terms.where(F.arrays_overlap("terms", F.lit(sorted(known)))) if known else terms.limit(0)
-    weighted = VOC.review_term_counts(hits).join(idf, "term").select("review_id", "term", (F.col("n") * F.col("idf")).alias("w"))
+    hits = counts.where(F.arrays_overlap("counts.term", F.lit(sorted(known)))) if known else counts.limit(0)
+    weighted = hits.select("review_id", F.inline("counts")).join(idf, "term").select("review_id", "term", (F.col("n") * F.col("idf")).alias("w"))
     of_question = F.collect_list(F.when(F.col("term").isin(sorted(known)), F.struct("term", "w")))
     vector = weighted.groupBy("review_id").agg(F.sqrt(_ordered_sum(F.col("w") * F.col("w"))).alias("length"), of_question.alias("found"))
     matches = vector.select("review_id", "length", F.inline("found")).join(F.broadcast(vectors), "term")

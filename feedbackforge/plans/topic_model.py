@@ -10,13 +10,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import nmf
 from ..operators import topics as TP
 from ..operators import vocabulary as VOC
+from ..session import save_once
 
 
 @dataclass
@@ -48,19 +48,22 @@ def review_terms(cleaned: DataFrame, stop_words: DataFrame, keep: tuple[str, ...
     return VOC.with_terms(tokens).drop("text_clean")
 
 
+def saved_terms(cleaned: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``review_terms`` with the tokens written once, for the vocabulary and the matrix: the feed is reduced and split only once."""
+    tokens = VOC.with_topic_tokens(cleaned.select("review_id", "text_clean"), stop_words).select("review_id", "tokens")
+    return VOC.with_terms(save_once(tokens, "review_tokens"))
+
+
 def prepare(cleaned: DataFrame, stop_words: DataFrame, max_terms: int = VOC.MAX_TERMS) -> TopicInputs:
-    terms = review_terms(cleaned, stop_words)
-    # The per-review term counts feed both the vocabulary and the matrix; keep them
-    # (spilling to disk as needed) so the feed is reduced and tokenised once.
-    counts = VOC.review_term_counts(terms).persist(StorageLevel.MEMORY_AND_DISK)
-    reviews = counts.select("review_id").distinct().count()
+    terms = saved_terms(cleaned, stop_words)
+    counts = VOC.review_term_counts(terms)
+    reviews = terms.count()
     vocabulary = VOC.build_vocabulary(counts, reviews, max_terms).checkpoint(eager=True)
     # Bounded by max_terms: the term list is what the model's columns mean.
     term_list = [r["term"] for r in vocabulary.orderBy("term_id").select("term").collect()]
     rows = VOC.tfidf_rows(counts, vocabulary)
     matrix = nmf.materialize(nmf.matrix_rows(rows))
     matrix.count()
-    counts.unpersist()
     return TopicInputs(terms, counts, vocabulary, rows, matrix, term_list, reviews)
 
 

@@ -48,3 +48,11 @@ def test_vocabulary_cap_and_ties(spark):
     vocab = VOC.build_vocabulary(counts, 3, max_terms=3)
     assert [r.term for r in vocab.orderBy("term_id").collect()] == ["aa", "bb", "bb aa"]
     assert math.isclose(vocab.where(F.col("term") == "aa").first().idf, math.log(4 / 3) + 1)
+
+
+def test_term_counts_take_one_row_per_review(spark):
+    cleaned = spark.createDataFrame([(1, "bb aa bb aa"), (2, "a"), (2, "cc")], "review_id long, text_clean string")
+    stops = spark.createDataFrame([], "word string, list_name string")
+    rows = VOC.review_term_counts(review_terms(cleaned, stops)).collect()
+    found = sorted((r.review_id, [(c.term, c.n) for c in r.counts]) for r in rows)
+    assert found == [(1, [("aa", 2), ("aa bb", 1), ("bb", 2), ("bb aa", 2)]), (2, []), (2, [("cc", 1)])]
