@@ -14,7 +14,7 @@ from ..sources.tables import DIMENSION_ROW_LIMIT, bounded_rows
 from .sentiment import enrich_reviews, label_column, with_sentiment
 from .terms import content_words, fold_plurals, word_counts
 from .themes import OTHER, substrings, with_keyword_theme
-from .vocabulary import MAX_TERMS, with_terms, with_topic_tokens
+from .vocabulary import MAX_TERMS, review_term_counts, with_topic_tokens
 
 
 def _contained_keywords(texts: DataFrame, hints: DataFrame, inline_limit: int) -> DataFrame:
@@ -58,12 +58,9 @@ def suggest_sentiment_words(cleaned: DataFrame, lexicon: DataFrame, stop_words:
 def suggest_theme_keywords(cleaned: DataFrame, stop_words: DataFrame, theme_keywords: DataFrame, variant: str = "batch", max_terms: int = MAX_TERMS) -> DataFrame:
     """Frequent terms of the reviews in which no keyword of the hint list occurs."""
     themed = with_keyword_theme(cleaned.select("review_id", "text_clean"), theme_keywords, variant)
-    terms = with_terms(with_topic_tokens(themed, stop_words)).select("review_id", (F.col("theme") == OTHER).alias("uncovered"), F.explode("terms").alias("term"))
-    per_term = (
-        terms.groupBy("review_id", "uncovered", "term").count()
-        .groupBy("term")
-        .agg(F.sum("count").alias("times"), F.count(F.lit(1)).alias("reviews"), F.count_if("uncovered").alias("uncovered_reviews"))
-    )
+    tokens = with_topic_tokens(themed, stop_words).select((F.col("theme") == OTHER).alias("uncovered"), "tokens")
+    each = review_term_counts(tokens, "uncovered").select("uncovered", F.inline_outer("counts")).where(F.col("term").isNotNull())
+    per_term = each.groupBy("term").agg(F.sum("n").alias("times"), F.count(F.lit(1)).alias("reviews"), F.count_if("uncovered").alias("uncovered_reviews"))
     vocabulary = per_term.orderBy(F.desc("times"), "term").limit(max_terms)
     return vocabulary.where("uncovered_reviews > 0").select("term", "reviews", "uncovered_reviews", (F.col("uncovered_reviews") / F.col("reviews")).alias("uncovered_share"))
 
