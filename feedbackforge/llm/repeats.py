@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,7 +170,12 @@ def _blocks(batches: Iterator[pa.RecordBatch], what: Repeats) -> Iterator[pa.Rec
         changes = np.flatnonzero((blocks[:, 1:] != blocks[:, :-1]).any(axis=0)) + 1
         if not len(changes):
             continue
-        yield _compare(rows.slice(0, changes[-1]), what)
+        # A batch may bring far more than the limit, so its blocks are compared a few at a time.
+        volumes = np.cumsum(pc.binary_length(rows.column("bytes")).to_numpy())[changes - 1] // limit
+        start = 0
+        for end in changes[np.append(volumes[1:] != volumes[:-1], True)].tolist():
+            yield _compare(rows.slice(start, end - start), what)
+            start = end
         held = rows.slice(changes[-1]).to_batches()
         volume = sum(x.column("bytes").nbytes for x in held)
     if held:
