@@ -222,7 +222,9 @@ def _remaining_meetings(postings: DataFrame) -> DataFrame:
     split = postings.groupBy("signature").agg(
         F.min("linked").alias("main"), F.max("linked").alias("other"), F.min("node").alias("lowest"), *_same_company()
     )
-    split = stored(split.where("main != other").drop("other"), "split-signatures")
+    # Of the signatures that the same sets have, one brings them together. Near copies share very many.
+    once = split.where("main != other").groupBy("rows", "all", "main", "lowest").agg(F.min("signature").alias("signature"))
+    split = stored(once.select("signature", "main", "lowest"), "split-signatures")
     rest = stored(postings.join(if_small(split), "signature"), "remaining-postings")
     crowds = smallest_reachable(rest.select("node", F.col("lowest").alias("other")))
     crowded = rest.join(if_small(crowds), "node", "left").withColumn("crowd", F.coalesce("root", "node"))
@@ -230,8 +232,7 @@ def _remaining_meetings(postings: DataFrame) -> DataFrame:
     sizes = stored(nodes.groupBy("crowd").agg(F.min("linked").alias("first"), (F.count(F.lit(1)) <= BLOCK_SETS).alias("whole")), "crowds")
     together = nodes.join(if_small(sizes), "crowd").where("whole").select(F.col("crowd").alias("meeting"), "node", "size", "linked", (F.col("linked") != F.col("first")).alias("open"))
     large = crowded.join(if_small(sizes), "crowd").where("not whole")
-    once = stored(large.groupBy("rows", "all", "main").agg(F.min("signature").alias("signature")).select("signature"), "meeting-signatures")
-    apart = large.join(if_small(once), "signature").select(F.col("signature").alias("meeting"), "node", "size", "linked", (F.col("linked") != F.col("main")).alias("open"))
+    apart = large.select(F.col("signature").alias("meeting"), "node", "size", "linked", (F.col("linked") != F.col("main")).alias("open"))
     return together.unionByName(apart)
 
 
