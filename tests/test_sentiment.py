@@ -70,3 +70,10 @@ def test_labels_at_thresholds(spark):
                                    "review_id long, sent_compound double")
     labels = [r.sentiment_label for r in S.label_sentiment(scores).orderBy("review_id").collect()]
     assert labels == ["positive", "neutral", "neutral", "neutral", "negative"]
+
+
+def test_a_small_lexicon_is_looked_up_for_many_texts_at_once(spark):
+    df = spark.createDataFrame([(1, "not good"), (2, None)], "review_id long, text_clean string")
+    scored = S.with_sentiment(df, _lexicon(spark))
+    assert "lambdafunction" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert {r.review_id: r.sent_compound for r in scored.collect()} == {1: -0.357, 2: None}

@@ -126,3 +126,12 @@ def test_keyword_theme_paths_agree(spark, small, odd):
         got = joined.select("review_id", "text_clean", "theme", "hits")
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0
+
+
+def test_keywords_are_looked_up_for_many_texts_at_once(spark):
+    hints = spark.createDataFrame([("log", "B", 1, "batch"), ("pay", "A", 1, "batch"), ("pay", "C", 2, "batch")], "keyword string, theme string, priority int, variant string")
+    df = spark.createDataFrame([(1, "pay to log in"), (2, "repay"), (3, None)], "review_id long, text_clean string")
+    themed = T.with_keyword_theme(df, hints)
+    assert "instr(" not in themed._jdf.queryExecution().executedPlan().toString()
+    # Of themes with equal priority the later name wins.
+    assert {r.review_id: (r.theme, r.hits) for r in themed.collect()} == {1: ("B", 1), 2: ("A", 1), 3: ("Other", 0)}
