@@ -83,7 +83,6 @@ def file_topics(matrices: DataFrame, k: int, task_entries: int = TASK_ENTRIES) -
         top = F.array(*[F.array(*map(F.lit, ids)).cast("array<int>") for ids in _top_terms(model.h)])
         topics = nmf.dominant_topics(matrix, model.h, "record_no")
         found = found.unionByName(topics.select(F.lit(r["export_id"]).alias("export_id"), "record_no", "topic_id", top[F.col("topic_id")].alias("top_terms")))
-        matrix.unpersist()
     return found
 
 
