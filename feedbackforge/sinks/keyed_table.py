@@ -34,7 +34,7 @@ def read_keyed_table(spark: SparkSession, path: str, like: DataFrame | None = No
     """The table's rows; ``like`` has its columns, for a table that may have no rows yet."""
     if like is None:
         return spark.read.parquet(path).drop(BUCKET_COLUMN)
-    return spark.read.schema(like.schema).parquet(path)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def upsert_latest(
