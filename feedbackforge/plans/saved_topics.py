@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import nmf
 from ..operators import topics as TP
 from ..operators import vocabulary as VOC
-from .topic_model import FittedTopics, TopicInputs, review_terms
+from .topic_model import FittedTopics, TopicInputs
 
 TOPICS_SCHEMA = "topic_id int, theme string, weights array<double>"
 
@@ -42,6 +42,5 @@ def assign_topics(cleaned: DataFrame, path: str) -> DataFrame:
     topics = spark.read.schema(TOPICS_SCHEMA).parquet(f"{path}/topics")
     # One row for each topic, with a number for each term of the vocabulary.
     h = np.array([r["weights"] for r in topics.orderBy("topic_id").collect()])
-    counts = VOC.review_term_counts(review_terms(cleaned, stop_words))
-    matrix = nmf.matrix_rows(VOC.tfidf_rows(counts, vocabulary))
+    matrix = VOC.topic_matrix(VOC.with_topic_tokens(cleaned, stop_words), VOC.token_weigher(vocabulary))
     return TP.attach_themes(nmf.dominant_topics(matrix, h), topics)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedbackforge.operators import topics as TP
+from feedbackforge.operators import vocabulary as VOC
 from feedbackforge.plans import jobs, saved_topics
 from feedbackforge.plans import topic_model as TMOD
 
@@ -51,6 +52,16 @@ def test_assignment_from_the_saved_files_alone(spark, texts, tables, tmp_path):
         assert (alone.topic_id, alone.theme) == together[n]
 
 
+def test_topics_beside_the_tokens_need_no_shuffle(spark, texts, tables):
+    stops, hints = tables
+    every = spark.createDataFrame(texts, "review_id long, text_clean string")
+    inputs = TMOD.prepare(every, stops)
+    fitted = TMOD.fit_and_label(inputs, hints, k=3)
+    beside = TMOD.with_topics(VOC.with_topic_tokens(every, stops, out="_tokens"), inputs, fitted).select("review_id", "topic_id", "theme")
+    assert sorted(map(tuple, beside.collect())) == sorted(map(tuple, fitted.assignments.collect()))
+    assert "hashpartitioning(review_id" not in beside._jdf.queryExecution().toString()
+
+
 def test_reviews_without_any_term(spark, tables, tmp_path):
     stops, hints = tables
     empty = spark.createDataFrame([(1, ""), (2, "the")], "review_id long, text_clean string")

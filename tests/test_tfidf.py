@@ -56,3 +56,19 @@ def test_term_counts_take_one_row_per_review(spark):
     rows = VOC.review_term_counts(review_terms(cleaned, stops)).collect()
     found = sorted((r.review_id, [(c.term, c.n) for c in r.counts]) for r in rows)
     assert found == [(1, [("aa", 2), ("aa bb", 1), ("bb", 2), ("bb aa", 2)]), (2, []), (2, [("cc", 1)])]
+
+
+def test_matrix_from_tokens_equals_weighted_counts(spark):
+    rows = [(1, ["slow", "app", "slow", "app"]), (2, []), (3, ["login", "slow"]), (4, None), (5, ["app", "unknown", "login"]), (5, ["slow"])]
+    tokens = spark.createDataFrame(rows, "review_id long, tokens array<string>").coalesce(1)
+    counts = VOC.review_term_counts(tokens)
+    for most in (4, 100):
+        vocab = VOC.most_frequent_terms(VOC.term_totals(tokens), 6, most)
+        assert sorted(vocab.collect()) == sorted(VOC.build_vocabulary(counts, 6, most).collect())
+        straight = VOC.topic_matrix(tokens, VOC.token_weigher(vocab)).collect()
+        assert straight == nmf.matrix_rows(VOC.tfidf_rows(counts, vocab)).collect()
+
+
+def test_term_totals_have_one_row_a_batch(spark):
+    tokens = spark.range(500, numPartitions=1).select(F.array(F.lit("same"), F.lit("words"), F.lit("same")).alias("tokens"))
+    assert sorted(map(tuple, VOC.term_totals(tokens).collect())) == [("same", 1000, 500), ("same words", 500, 500), ("words", 500, 500), ("words same", 500, 500)]
