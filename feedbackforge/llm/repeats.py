@@ -5,8 +5,8 @@ run of `gram` symbols with the smallest hash is its anchor. Equal windows have e
 windows that share an anchor need comparing:
 
 1. every run of windows with one anchor becomes a short row (anchor, hash of the run's text, place);
-2. rows are counted by anchor and by text. An anchor seen once has no repeated window; runs with the
-   same text repeat as a whole;
+2. rows are counted by anchor and by text. An anchor seen once has no repeated window, so a bit table of
+   the other anchors leaves out most of its rows, without a shuffle; runs with the same text repeat as a whole;
 3. what is left, one run of each text, is cut from the documents and dealt by anchor to blocks, where
    a matcher compares the windows symbol by symbol;
 4. anchors with very many different runs are dealt to several blocks. Each block then passes on one
@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -34,6 +35,10 @@ from feedbackforge.llm.tables import if_small, stored
 BLOCK_RUNS = 4_096
 #: Symbols that a matcher gets at a time, give or take one block.
 BLOCK_SYMBOLS = 1_000_000
+#: Most bits of the table of repeated anchors. A crowded table lets more runs through, which later steps sort out.
+TABLE_BITS = 1 << 28
+#: Bits of the table that one group of anchors fills.
+PART_BITS = 1 << 20
 
 #: Gets the symbols of many runs, the places where their windows start, and the windows' length.
 #: Returns for each window whether an equal one starts at another of the places.
@@ -182,6 +187,36 @@ def _blocks(batches: Iterator[pa.RecordBatch], what: Repeats) -> Iterator[pa.Rec
         yield _compare(pa.Table.from_batches(held), what)
 
 
+def _bit_table(anchors: DataFrame) -> np.ndarray:
+    """A bit for every value that the last digits of an anchor can have, set where one of these anchors has them."""
+    bits = min(TABLE_BITS, 1 << max(10, (16 * anchors.count()).bit_length()))
+    width = min(bits, PART_BITS)
+
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        marks = np.zeros(width, dtype=bool)
+        marks[rows["slot"].to_numpy() % width] = True
+        return pd.DataFrame({"part": [int(rows["slot"].iloc[0]) // width], "marks": [np.packbits(marks).tobytes()]})
+
+    slots = anchors.select(F.col("anchor").bitwiseAND(F.lit(bits - 1)).alias("slot"))
+    table = np.zeros((bits // width, width // 8), dtype=np.uint8)
+    for row in slots.groupBy(F.floor(F.col("slot") / width)).applyInPandas(fill, "part long, marks binary").collect():
+        table[row["part"]] = np.frombuffer(row["marks"], dtype=np.uint8)
+    return table.ravel()
+
+
+def _maybe_among(runs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The runs that have one of the anchors, and a few others, found without a shuffle of the runs."""
+    shared = runs.sparkSession.sparkContext.broadcast(_bit_table(anchors))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
+        for batch in batches:
+            slot = batch.column("anchor").to_numpy() & (8 * len(table) - 1)
+            yield batch.filter(pa.array((table[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1))
+
+    return runs.mapInArrow(pick, runs.schema)
+
+
 def repeated_windows(documents: DataFrame, what: Repeats) -> DataFrame:
     """Places of all windows that also occur elsewhere, gathered for each document.
 
@@ -204,20 +239,19 @@ def repeated_windows(documents: DataFrame, what: Repeats) -> DataFrame:
         return _blocks(batches, what)
 
     runs = stored(documents.mapInArrow(anchored, "anchor long, run long, key long, start int, windows int"), "anchored-runs")
-    seen = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("rows"), (F.min("run") != F.max("run")).alias("mixed"))
-    anchors = stored(seen.where("rows > 1").select("anchor", "mixed"), "repeated-anchors")
+    often = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("anchor")
+    # Most anchors occur once, and their runs are left behind before anything else is shuffled.
+    runs = stored(_maybe_among(runs, stored(often, "repeated-anchors")), "comparable-runs")
     # One run stands for all with its text. Its columns come from one row, as they are taken together.
     one = [F.first(x).alias(x) for x in ("key", "start", "windows")]
-    kinds = runs.join(if_small(anchors), "anchor").groupBy("anchor", "run", "mixed").agg(F.count(F.lit(1)).alias("copies"), *one)
-    kinds = stored(kinds.where("mixed or copies > 1"), "distinct-runs")
+    kinds = stored(runs.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("copies"), *one), "distinct-runs")
     again = stored(kinds.where("copies > 1").select("anchor", "run"), "repeated-runs")
     copied = runs.join(if_small(again), ["anchor", "run"]).select("key", "start", "windows")
-    split = kinds.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / BLOCK_RUNS).cast("int").alias("parts")).where("parts > 1")
-    parts = F.coalesce("parts", F.lit(1))
+    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    mixed = stored(mixed.select("anchor", F.ceil(F.col("kinds") / BLOCK_RUNS).cast("int").alias("parts")), "mixed-anchors")
     wanted = (
-        kinds.where("mixed")
-        .join(if_small(stored(split, "split-anchors")), "anchor", "left")
-        .select("key", F.struct("anchor", F.pmod("run", parts).cast("int").alias("part"), parts.alias("parts"), (F.col("copies") > 1).alias("copied"), "start", "windows").alias("one"))
+        kinds.join(if_small(mixed), "anchor")
+        .select("key", F.struct("anchor", F.pmod("run", "parts").cast("int").alias("part"), "parts", (F.col("copies") > 1).alias("copied"), "start", "windows").alias("one"))
         .groupBy("key")
         .agg(F.collect_list("one").alias("runs"))
     )

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from feedbackforge.llm import repeats, tables
 from feedbackforge.llm.passage_dedup import factor_windows, remove_repeated_passages
 from feedbackforge.llm.string_dedup import equal_windows, remove_repeated_strings, repeated_strings
 
@@ -86,3 +87,15 @@ def test_hot_anchor_is_split_over_blocks(spark, document_table, monkeypatch):
 def test_empty_table(document_table):
     assert remove_repeated_strings(document_table.limit(0)).count() == 0
     assert remove_repeated_passages(document_table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("bits", [16, 1 << 28])
+def test_text_that_occurs_once_is_left_behind(spark, document_table, monkeypatch, bits):
+    expected = by_id(remove_repeated_strings(document_table, 20).collect())
+    # A crowded table lets runs through that occur once, and joins work without a broadcast too.
+    monkeypatch.setattr(repeats, "TABLE_BITS", bits)
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    found = remove_repeated_strings(document_table, 20)
+    assert by_id(found.collect()) == expected
+    # All runs of windows are read to find the repeated ones, and not again for the result.
+    assert not [path for path in found.inputFiles() if "/anchored-runs-" in path]
