@@ -1,3 +1,4 @@
+import pandas as pd
 from pyspark.sql import functions as F
 
 from feedbackforge.operators import prompts as PR
@@ -82,3 +83,18 @@ def test_summary_jobs_without_a_model(spark, odd):
     assert len(whole) == 1 and "Mentioned most" in whole[0].summary
     themes = jobs.summarize_feedback_by_theme(spark, odd).collect()
     assert len({x.theme for x in themes}) == len(themes) > 1
+
+
+def test_prompts_are_handed_on_with_each_batch_of_texts():
+    read = []
+
+    def batches():
+        for n in range(3):
+            read.append(n)
+            yield pd.DataFrame({"group": "all", "id": [2 * n, 2 * n + 1], "text": ["made-up text", "another one"]})
+
+    packed = PR._pack_partition(1_000, "Summarise.", 1)(batches())
+    assert next(packed)["review_ids"].tolist() == [[0, 1]] and read == [0]
+    rest = list(packed)
+    assert [ids for pdf in rest for ids in pdf["review_ids"]] == [[2, 3], [4, 5]]
+    assert [n for pdf in rest for n in pdf["batch_id"]] == [1, 2]
